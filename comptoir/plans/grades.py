@@ -15,3 +15,18 @@ def empty_input_check(spark: SparkSession, folder: str, subject: str = "Math") -
 
 EMPTY_INPUT_CHECK_SQL = """
 SELECT NOT EXISTS (SELECT 1 FROM grade_records WHERE subject = 'Math') AS is_empty"""
+
+
+def grade_tuples_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Tuple text lines of every grade record, saved as part files and as one
+    file in fresh folders under the checkpoint folder."""
+    from comptoir.plans.batch import grade_tuples_text_export as export
+    from comptoir.session import fresh_path
+    return export(read_table(spark, folder, "grade_records"),
+                  fresh_path(spark, "grade-tuples"), fresh_path(spark, "grade-tuples-single"))
+
+
+GRADE_TUPLES_TEXT_EXPORT_SQL = """
+SELECT '(' || coalesce(name, 'null') || ',' || coalesce(subject, 'null') || ','
+       || coalesce(CAST(grade AS VARCHAR), 'null') || ')' AS value
+FROM grade_records"""
