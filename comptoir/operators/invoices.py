@@ -60,9 +60,14 @@ def price_lines(raw: DataFrame, as_of: Column | None = None) -> DataFrame:
     )
 
 
-def undiscounted(priced: DataFrame, countries=HOME_COUNTRIES) -> DataFrame:
-    """Priced lines without a tiered discount from the given countries (exact match)."""
-    return priced.filter((F.col("reduction") == 0) & F.col("Country").isin(*countries))
+def undiscounted(priced: DataFrame, countries=HOME_COUNTRIES, low: float = 15) -> DataFrame:
+    """Priced lines without a tiered discount from the given countries (exact match).
+
+    The tier is 0 exactly when the amount is below ``low`` (a NULL amount has
+    no tier), so the filter tests the amount once instead of the tier's
+    three branches; the cheap country test runs first and short-circuits it.
+    """
+    return priced.filter(F.col("Country").isin(*countries)).filter(F.col("total_amount") < low)
 
 
 def _money_totals(with_net: bool = True) -> list[Column]:
