@@ -32,3 +32,17 @@ SELECT * FROM ({PRODUCT_STRING_FEATURES_SQL})
 ORDER BY productid NULLS FIRST, productname NULLS FIRST, productgroupname NULLS FIRST,
          productgroupcode NULLS FIRST, instockflag NULLS FIRST, fullprice NULLS FIRST
 LIMIT 10"""
+
+
+def product_features_orc(spark: SparkSession, folder: str, output: str | None = None
+                         ) -> DataFrame:
+    """Product string features saved as ORC, with a bloom filter on the product
+    id for point lookups and dictionary encoding of the repetitive group
+    columns; returns the rows read back from the ORC files."""
+    from comptoir.session import fresh_path
+    from comptoir.sinks.files import write_orc
+    target = output or fresh_path(spark, "product-features-orc")
+    write_orc(product_string_features(spark, folder), target,
+              bloom_filter_columns=["productid"], dictionary_key_threshold=1.0,
+              direct_encoding_columns=["productname"])
+    return spark.read.orc(target)

@@ -48,6 +48,7 @@ CASES = [
     (orders.state_name_lookup, orders.STATE_NAME_LOOKUP_SQL),
     (products.product_string_features, products.PRODUCT_STRING_FEATURES_SQL),
     (products.first_rows_preview, products.FIRST_ROWS_PREVIEW_SQL),
+    (products.product_features_orc, products.PRODUCT_STRING_FEATURES_SQL),
     (grades.empty_input_check, grades.EMPTY_INPUT_CHECK_SQL),
     (grades.grade_tuples_text_export, grades.GRADE_TUPLES_TEXT_EXPORT_SQL),
 ]
