@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.dates import calendar_features, day_of, timestamp_of
 from comptoir.operators import invoices
-from comptoir.operators.materialize import store
 from comptoir.plans.sql_snippets import INVOICE_DAY, PRICED_INVOICES_CTE
 from comptoir.session import fresh_path
 from comptoir.tables import read_table

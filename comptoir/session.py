@@ -13,13 +13,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job here relies on: adaptive execution re-plans joins and
-#: shuffle sizes from runtime statistics, splits skewed join partitions, and a
-#: fixed UTC zone keeps date <-> timestamp conversions stable.
+#: shuffle sizes from runtime statistics and splits skewed join partitions; a
+#: fixed UTC zone keeps date <-> timestamp conversions stable; streaming state
+#: (running totals per key) lives in RocksDB on local disk instead of the
+#: executor heap, with its changes checkpointed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
