@@ -228,3 +228,17 @@ def test_parse_failure_reasons(spark):
         F.col("Quantity"), F.col("UnitPrice"), F.col("InvoiceDate")).alias("r")).collect()]
     assert got == [[], ["UnitPrice"], ["Quantity", "InvoiceDate"],
                    ["Quantity", "UnitPrice", "InvoiceDate"], ["InvoiceDate"]]
+
+
+def test_inline_lookup_table_and_row_count(spark):
+    import pytest
+    from comptoir.operators.tables import row_count, union_all
+    from comptoir.sources.inline import MAX_INLINE_ROWS, inline_table
+    states = inline_table(spark, [("AK", "Alaska"), ("IL", "Illinois"), ("KY", "Kentucky")],
+                          "code string, name string")
+    assert row_count(states).first().n_rows == 3
+    both = union_all([states, states.select("name", "code")])
+    assert row_count(both).first().n_rows == 6
+    assert ("Alaska", "AK") in [tuple(r) for r in both.collect()]
+    with pytest.raises(ValueError):
+        inline_table(spark, [("x", "y")] * (MAX_INLINE_ROWS + 1), "code string, name string")
