@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.operators import grades
+from comptoir.plans import batch
+from comptoir.session import fresh_path
 from comptoir.tables import read_table
 
 
@@ -20,10 +22,9 @@ SELECT NOT EXISTS (SELECT 1 FROM grade_records WHERE subject = 'Math') AS is_emp
 def grade_tuples_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Tuple text lines of every grade record, saved as part files and as one
     file in fresh folders under the checkpoint folder."""
-    from comptoir.plans.batch import grade_tuples_text_export as export
-    from comptoir.session import fresh_path
-    return export(read_table(spark, folder, "grade_records"),
-                  fresh_path(spark, "grade-tuples"), fresh_path(spark, "grade-tuples-single"))
+    return batch.grade_tuples_text_export(read_table(spark, folder, "grade_records"),
+                                          fresh_path(spark, "grade-tuples"),
+                                          fresh_path(spark, "grade-tuples-single"))
 
 
 GRADE_TUPLES_TEXT_EXPORT_SQL = """

@@ -28,6 +28,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20,
+                 broadcast_bytes: int = 64 << 20) -> dict[str, str]:
+    """Settings sized for a job reading ``input_bytes`` on a cluster.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each so that
+    a task's data fits comfortably in executor memory.  The shuffle starts
+    with one partition per ``partition_bytes`` of input, an upper bound that
+    adaptive execution coalesces down from measured sizes.  Joins broadcast a
+    side only when its measured size is under ``broadcast_bytes``.
+    """
+    shuffle_partitions = max(200, input_bytes // partition_bytes)
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
     builder = (

@@ -242,3 +242,11 @@ def test_inline_lookup_table_and_row_count(spark):
     assert ("Alaska", "AK") in [tuple(r) for r in both.collect()]
     with pytest.raises(ValueError):
         inline_table(spark, [("x", "y")] * (MAX_INLINE_ROWS + 1), "code string, name string")
+
+
+def test_cluster_settings_scale_with_input():
+    from comptoir.session import cluster_conf
+    conf = cluster_conf(100 * 2**40)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert int(cluster_conf(10 << 20)["spark.sql.shuffle.partitions"]) == 200
