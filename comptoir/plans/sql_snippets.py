@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL statements (DuckDB dialect)."""
+"""Shared pieces of the SQL statements that state the reports' results (DuckDB dialect)."""
 
 #: Invoice lines with the decimal amount (2 places, half up), tiered discount and net.
 PRICED_INVOICES_CTE = r"""

@@ -1,4 +1,4 @@
-"""Every table-bound report equals its reference SQL over the same tables."""
+"""Every table-bound report equals the SQL statement of its result over the same tables."""
 
 import pytest
 
