@@ -60,6 +60,20 @@ def price_lines(raw: DataFrame, as_of: Column | None = None) -> DataFrame:
     )
 
 
+def id_labels(raw: DataFrame) -> DataFrame:
+    """Invoice, client, item and order ids under display labels (with spaces).
+
+    The item code is read as an integer (NULL when it is not digits) and the
+    order id joins the invoice number and the client id with ``|``.
+    """
+    return raw.select(
+        F.col("InvoiceNo").cast("string").alias("InvoiceNo"),
+        F.col("_c0").alias("ID du client"),
+        parse_integer(F.col("StockCode"), "int").alias("Code de la marchandise"),
+        composite_key(F.col("InvoiceNo"), F.col("_c0")).alias("ID de la commande"),
+    )
+
+
 def undiscounted(priced: DataFrame, countries=HOME_COUNTRIES, low: float = 15) -> DataFrame:
     """Priced lines without a tiered discount from the given countries (exact match).
 

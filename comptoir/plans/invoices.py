@@ -40,6 +40,19 @@ SELECT source_file, _c0 AS ID_client, InvoiceNo,
 FROM priced"""
 
 
+def invoice_id_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice, client, item and order ids of every line under display labels."""
+    return invoices.id_labels(_raw(spark, folder))
+
+
+INVOICE_ID_LABELS_SQL = r"""
+SELECT InvoiceNo, _c0 AS "ID du client",
+       TRY_CAST(NULLIF(regexp_extract(StockCode, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS INTEGER)
+         AS "Code de la marchandise",
+       concat_ws('|', InvoiceNo, _c0) AS "ID de la commande"
+FROM invoice_lines"""
+
+
 def invoice_calendar_features(spark: SparkSession, folder: str,
                               as_of: Column | None = None) -> DataFrame:
     """Each line with its parsed day and timestamp and calendar features.

@@ -15,6 +15,7 @@ CASES = [
     (sales.unmatched_order_lines, sales.UNMATCHED_ORDER_LINES_SQL),
     (sales.order_header_line_check, sales.ORDER_HEADER_LINE_CHECK_SQL),
     (invoices.invoice_calendar_features, invoices.INVOICE_CALENDAR_FEATURES_SQL),
+    (invoices.invoice_id_labels, invoices.INVOICE_ID_LABELS_SQL),
     (invoices.daily_country_net_income, invoices.DAILY_COUNTRY_NET_INCOME_SQL),
     (invoices.country_discount_tiers, invoices.COUNTRY_DISCOUNT_TIERS_SQL),
     (invoices.customer_invoice_totals, invoices.CUSTOMER_INVOICE_TOTALS_SQL),
