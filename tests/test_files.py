@@ -227,3 +227,12 @@ def test_declared_schema_needs_no_file_read(spark, workdir):
     df = delimited.read_delimited(spark, workdir, schema="a string, b int")
     assert df.columns == ["a", "b"]
     assert df.select(F.count("*")).first()[0] == 0
+
+
+def test_command_line_report(spark, sf0001, workdir):
+    from comptoir.__main__ import REPORTS, main
+    out = os.path.join(workdir, "city")
+    main(["report", "city_revenue", "--tables", sf0001, "--output", out, "--format", "csv"])
+    written = spark.read.csv(out, header=True)
+    assert written.columns == ["state", "city", "revenue"]
+    assert written.count() == REPORTS["city_revenue"](spark, sf0001).count()
