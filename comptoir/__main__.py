@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--tables", required=True, help="folder of <table>.parquet")
     report.add_argument("--output", required=True)
     report.add_argument("--format", default="parquet", choices=["parquet", "csv", "orc"])
+    report.add_argument("--overwrite", action="store_true", help="replace existing output")
     daily = sub.add_parser("retail-daily-batch", help="price invoices, write state sales as CSV")
     for option in ("--invoices", "--orders", "--lines", "--products", "--output"):
         daily.add_argument(option, required=True)
@@ -85,7 +86,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session(args.master)
     if args.command == "report":
         result = REPORTS[args.name](spark, args.tables)
-        writer = result.write.mode("overwrite").format(args.format)
+        mode = "overwrite" if args.overwrite else "errorifexists"
+        writer = result.write.mode(mode).format(args.format)
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.save(args.output)
