@@ -9,7 +9,7 @@ times the line's price, rounded half up to 3 places in decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import tumbling
@@ -88,13 +88,19 @@ def revenue_by_state(joined: DataFrame) -> DataFrame:
 def city_share_of_state(joined: DataFrame) -> DataFrame:
     """Each city's revenue beside its state's revenue and their ratio.
 
-    The state revenue is summed over the already aggregated city rows, so the
-    window only sees one row per city.
+    The city revenues are aggregated once (map-side partial sums) and stored;
+    the state totals are summed from the stored city rows, stored and
+    counted, and joined back null-safely with a broadcast when measured
+    small, so no task ever holds all rows of a large state and the join of
+    the sales tables runs once.
     """
-    cities = joined.groupBy("state", "city").agg(F.sum("amount").alias("city_dec"))
-    state_dec = F.sum("city_dec").over(Window.partitionBy("state"))
-    cities = cities.withColumn("state_dec", state_dec)
-    return cities.select(
+    cities = store(joined.groupBy("state", "city").agg(F.sum("amount").alias("city_dec")),
+                   "city-revenue")
+    states = (cities.groupBy("state").agg(F.sum("city_dec").alias("state_dec"))
+              .withColumnRenamed("state", "total_state"))
+    states, small = store_small(states, "state-revenue")
+    both = join_small(cities, states, cities.state.eqNullSafe(states.total_state), "inner", small)
+    return both.select(
         "state", "city",
         to_double(F.col("city_dec")).alias("city_revenue"),
         to_double(F.col("state_dec")).alias("state_revenue"),
