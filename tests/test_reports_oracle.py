@@ -74,3 +74,14 @@ def test_undiscounted_lines_match_sql(spark, odd):
     sql = (f"SELECT * FROM ({invoices.PRICED_LINES_SQL}) WHERE reduction = 0 "
            "AND Country IN ('United Kingdom', 'France', 'USA')")
     assert_same(invoices.undiscounted_invoice_lines(spark, odd).drop("Created_dt"), odd, sql)
+
+
+def test_quarantine_and_pricing_cover_every_line(spark, odd, workdir):
+    from comptoir.tables import read_table
+    raw = read_table(spark, odd, "invoice_lines")
+    quarantine = f"{workdir}/quarantine"
+    priced = invoices.priced_passing_lines(spark, raw, quarantine)
+    failing = spark.read.parquet(quarantine)
+    assert priced.count() + failing.count() == raw.count()
+    assert failing.filter("size(reasons) = 0").count() == 0
+    assert priced.filter("total_amount IS NULL").count() == 0
