@@ -236,3 +236,12 @@ def test_command_line_report(spark, sf0001, workdir):
     written = spark.read.csv(out, header=True)
     assert written.columns == ["state", "city", "revenue"]
     assert written.count() == REPORTS["city_revenue"](spark, sf0001).count()
+
+
+def test_quoted_newlines_need_multi_line(spark, workdir):
+    folder = os.path.join(workdir, "invoices")
+    rows = [["1", "536365", "85123A", "TWO\nLINES", "6", "2010-12-06", "2.55", "17850", "France"]]
+    write_invoice_file(folder, "2010-12-06", rows)
+    whole = delimited.read_invoice_folder(spark, folder, multi_line=True).collect()
+    assert len(whole) == 1 and whole[0].Description == "TWO\nLINES"
+    assert delimited.read_invoice_folder_inferred(spark, folder, sampling_ratio=0.5).count() >= 1
