@@ -1,6 +1,9 @@
 """Generated strings: the Spark expressions agree with plain-Python versions of
 the JVM string rules they reproduce."""
 
+import re
+from decimal import ROUND_HALF_UP, Decimal
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -56,3 +59,29 @@ def test_trimmed_length(spark, values):
 def test_capitalize_first(spark, values):
     got = evaluate(spark, values, text.capitalize_first(F.col("v")))
     assert got == [capitalize(v) for v in values]
+
+
+QUANTITIES = st.one_of(st.integers(-10**6, 10**6).map(str),
+                       st.sampled_from(["", " 12", "12 ", "6.0", "+7", "-0", "1e3", "1 2", "\t5"]))
+PRICES = st.one_of(st.decimals(min_value=-10**5, max_value=10**5, places=3,
+                               allow_nan=False, allow_infinity=False).map(str),
+                   st.sampled_from(["", "3,39", " 2.5 ", ".5", "5.", "1.005", "-1.005", "2.50x"]))
+
+
+def exact_amount(quantity: str, price: str):
+    q = re.fullmatch(r"\s*([+-]?[0-9]+)\s*", quantity)
+    p = re.fullmatch(r"\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*", price)
+    if not q or not p:
+        return None
+    return (Decimal(q.group(1)) * Decimal(p.group(1))).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(QUANTITIES, PRICES), min_size=1, max_size=40))
+def test_invoice_amount_is_exact(spark, pairs):
+    from comptoir.functions.money import invoice_amount
+    df = spark.createDataFrame([(i, q, p) for i, (q, p) in enumerate(pairs)],
+                               "i int, q string, p string")
+    got = [r.a for r in df.select("i", invoice_amount(F.col("q"), F.col("p")).alias("a"))
+           .orderBy("i").collect()]
+    assert got == [exact_amount(q, p) for q, p in pairs]
