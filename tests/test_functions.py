@@ -250,3 +250,17 @@ def test_cluster_settings_scale_with_input():
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
     assert conf["spark.sql.adaptive.enabled"] == "true"
     assert int(cluster_conf(10 << 20)["spark.sql.shuffle.partitions"]) == 200
+
+
+def test_load_date_label_and_nested_records(spark):
+    label = spark.range(1).select(dates.load_date_label().alias("d"),
+                                  F.date_format(F.current_date(), "yyyy-MM-dd").alias("iso")).first()
+    day, month, year = label.d.split("/")
+    assert f"{year}-{month}-{day}" == label.iso
+    person = F.struct(F.lit("Dupont").alias("nom"), F.lit("Maëlle").alias("prenom"),
+                      F.lit(21).alias("age"))
+    row = spark.range(1).select(
+        F.struct(F.lit(45).alias("_1"), F.lit("RDC").alias("_2"), F.lit("False").alias("_3")).alias("t"),
+        F.struct(F.lit("test").alias("_1"), person.alias("_2"), F.lit(67).alias("_3")).alias("n")).first()
+    assert row.t._3 == "False" and isinstance(row.t._3, str)
+    assert row.n._2.age == 21 and row.n._2.prenom == "Maëlle"
