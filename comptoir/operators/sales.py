@@ -31,12 +31,15 @@ def _orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def sales_star(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def sales_star(lines: DataFrame, orders: DataFrame, products: DataFrame,
+               broadcast_orders: bool = False, broadcast_products: bool = False) -> DataFrame:
     """Order lines inner-joined to orders and products, with the line amount.
 
     Works for typed tables and for all-text files alike: ids, units and
     prices are converted with ``try_cast`` (a value that does not parse
     becomes NULL), so ``orderid`` compares as a number and ``productid`` as text.
+    The broadcast flags are for callers that measured a side to be small;
+    otherwise the planner and adaptive execution pick the join strategy.
     """
     line = lines.select(
         F.col("orderlineid").try_cast("bigint").alias("orderlineid"),
@@ -46,7 +49,10 @@ def sales_star(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Data
     )
     product = products.select(F.col("productid").cast("string").alias("productid"),
                               "productgroupname")
-    return line.join(_orders(orders), "orderid").join(product, "productid")
+    order = _orders(orders)
+    order = F.broadcast(order) if broadcast_orders else order
+    product = F.broadcast(product) if broadcast_products else product
+    return line.join(order, "orderid").join(product, "productid")
 
 
 def _revenue(amount: str = "amount"):
