@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from comptoir.operators import grades, invoices, products, sales, text
 from comptoir.operators.materialize import store
-from comptoir.sinks.files import write_csv, write_csv_single_file, write_text, \
-    write_text_single_file
+from comptoir.sinks.files import (write_csv, write_csv_single_file, write_text,
+                                  write_text_single_file)
 from comptoir.sources.delimited import read_invoice_folder, read_orders_tsv, read_tsv_text
 from comptoir.sources.text import read_lines
 
