@@ -31,6 +31,7 @@ REPORTS = {
                     "invoice_calendar_features", "daily_country_net_income",
                     "country_discount_tiers", "customer_invoice_totals",
                     "quarterly_country_revenue", "stock_code_revenue", "invoice_file_row_counts",
+                    "cancellations_by_country",
                     "duplicate_invoice_lines", "late_invoice_lines", "invoice_parse_failures",
                     "approx_distinct_customers_by_country", "approx_amount_quantiles_by_country",
                     "frequent_stock_codes_approx"]),

@@ -128,6 +128,18 @@ def stock_code_totals(raw: DataFrame) -> DataFrame:
         to_double(F.sum("amount")).alias("total_amount"))
 
 
+def cancellations_by_country(raw: DataFrame) -> DataFrame:
+    """Per Country: lines, cancellation lines (invoice number starting with
+    ``C``), their summed amount and their share of the lines."""
+    priced = with_amounts(raw).withColumn("cancelled", F.col("InvoiceNo").startswith("C"))
+    return (priced.groupBy("Country")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(F.col("cancelled"), 1)).alias("cancelled_lines"),
+                 to_double(F.sum(F.when(F.col("cancelled"), F.col("amount"))))
+                 .alias("cancelled_amount"))
+            .withColumn("cancelled_share", F.col("cancelled_lines") / F.col("lines")))
+
+
 def file_row_counts(raw: DataFrame) -> DataFrame:
     """Number of lines of each daily file."""
     return raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -143,6 +143,19 @@ SELECT StockCode, count(*) AS lines,
 FROM priced GROUP BY StockCode"""
 
 
+def cancellations_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation lines, their amount and share of all lines per Country."""
+    return invoices.cancellations_by_country(_raw(spark, folder))
+
+
+CANCELLATIONS_BY_COUNTRY_SQL = f"""WITH {PRICED_INVOICES_CTE}
+SELECT Country, count(*) AS lines,
+       count(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) AS cancelled_lines,
+       CAST(sum(amount) FILTER (WHERE starts_with(InvoiceNo, 'C')) AS DOUBLE) AS cancelled_amount,
+       count(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) / count(*) AS cancelled_share
+FROM priced GROUP BY Country"""
+
+
 def invoice_file_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return invoices.file_row_counts(_raw(spark, folder))
 

@@ -22,6 +22,7 @@ CASES = [
     (invoices.quarterly_country_revenue, invoices.QUARTERLY_COUNTRY_REVENUE_SQL),
     (invoices.stock_code_revenue, invoices.STOCK_CODE_REVENUE_SQL),
     (invoices.invoice_file_row_counts, invoices.INVOICE_FILE_ROW_COUNTS_SQL),
+    (invoices.cancellations_by_country, invoices.CANCELLATIONS_BY_COUNTRY_SQL),
     (invoices.duplicate_invoice_lines, invoices.DUPLICATE_INVOICE_LINES_SQL),
     (invoices.late_invoice_lines, invoices.LATE_INVOICE_LINES_SQL),
     (invoices.invoice_parse_failures, invoices.INVOICE_PARSE_FAILURES_SQL),
