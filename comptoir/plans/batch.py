@@ -13,6 +13,7 @@ from comptoir.operators import grades, invoices, products, sales, text
 from comptoir.operators.materialize import store
 from comptoir.sinks.files import (write_csv, write_csv_single_file, write_text,
                                   write_text_single_file)
+from comptoir.sources import files
 from comptoir.sources.delimited import read_invoice_folder, read_orders_tsv, read_tsv_text
 from comptoir.sources.text import read_lines
 
@@ -92,8 +93,13 @@ def text_batch(spark: SparkSession, text_folder: str, grade_records: DataFrame,
     keyword occurrences, written to ``keyword_output``, and the word counts,
     stored and returned.  The grade records are exported as tuple text like
     ``grade_tuples_text_export``.  Existing outputs are an error unless
-    ``overwrite`` is set.
+    ``overwrite`` is set, raised before anything is written.
     """
+    if not overwrite:
+        taken = [p for p in (keyword_output, tuples_output, tuples_single_output)
+                 if files.exists(spark, p)]
+        if taken:
+            raise FileExistsError(f"output already exists: {taken}")
     occurrences = text.cached(text.pairs_table(read_lines(spark, text_folder)))
     try:
         mode = "overwrite" if overwrite else "errorifexists"

@@ -201,8 +201,9 @@ def test_text_batch_counts_words_and_exports_grades(spark, workdir):
     assert spark.read.parquet(kw).count() == 3
     assert sorted(r.value for r in spark.read.text(single).collect()) == \
         ["(Aline,Math,13)", "(Julien,Math,16)"]
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         batch.text_batch(spark, folder, grades_df, os.path.join(workdir, "kw2"), parts, single)
+    assert not os.path.exists(os.path.join(workdir, "kw2"))
     batch.text_batch(spark, folder, grades_df, kw, parts, single, overwrite=True)
 
 
