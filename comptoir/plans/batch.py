@@ -20,6 +20,13 @@ from comptoir.sources.text import read_lines
 SALES_HEADER = ["orderlineid", "zipcode", "productgroupname", "state", sales.STATE_TOTAL]
 
 
+def _refuse_existing(spark: SparkSession, outputs: list[str], overwrite: bool) -> None:
+    if not overwrite:
+        taken = [p for p in outputs if files.exists(spark, p)]
+        if taken:
+            raise FileExistsError(f"output already exists: {taken}")
+
+
 def read_sales_inputs(spark: SparkSession, orders_path: str, lines_path: str,
                       products_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Orders with the declared schema; order lines and products as text."""
@@ -66,9 +73,10 @@ def grade_tuples_text_export(grade_records: DataFrame, parts_output: str, single
                              overwrite: bool = False) -> DataFrame:
     """Write ``(name,subject,grade)`` lines as text part files and as one file.
 
-    An existing output folder is an error unless ``overwrite`` is set.
-    Returns the lines.
+    An existing output folder is an error unless ``overwrite`` is set,
+    raised before anything is written.  Returns the lines.
     """
+    _refuse_existing(grade_records.sparkSession, [parts_output, single_output], overwrite)
     lines = grades.tuple_lines(grade_records)
     write_text(lines, parts_output, overwrite=overwrite)
     write_text_single_file(lines, single_output, overwrite=overwrite)
@@ -95,11 +103,7 @@ def text_batch(spark: SparkSession, text_folder: str, grade_records: DataFrame,
     ``grade_tuples_text_export``.  Existing outputs are an error unless
     ``overwrite`` is set, raised before anything is written.
     """
-    if not overwrite:
-        taken = [p for p in (keyword_output, tuples_output, tuples_single_output)
-                 if files.exists(spark, p)]
-        if taken:
-            raise FileExistsError(f"output already exists: {taken}")
+    _refuse_existing(spark, [keyword_output, tuples_output, tuples_single_output], overwrite)
     occurrences = text.cached(text.pairs_table(read_lines(spark, text_folder)))
     try:
         mode = "overwrite" if overwrite else "errorifexists"
