@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.operators import sales
+from comptoir.operators.materialize import store
 from comptoir.plans.sql_snippets import SALES_STAR_CTE
 from comptoir.tables import read_table
 
@@ -111,3 +112,35 @@ WITH h AS (SELECT orderid, max(totalprice) AS header_totalprice,
 SELECT h.orderid, header_totalprice, header_numorderlines,
        coalesce(line_count, 0) AS line_count, CAST(line_dec AS DOUBLE) AS line_total
 FROM h LEFT JOIN l ON h.orderid = l.orderid"""
+
+
+#: The reports written by ``all_sales_reports``, each a function of the joined rows.
+JOINED_REPORTS = {
+    "city_revenue": sales.revenue_by_city,
+    "state_revenue_totals": sales.revenue_by_state,
+    "product_group_state_sales": sales.revenue_by_state_and_group,
+    "campaign_revenue_5day": sales.revenue_by_campaign_period,
+    "approx_distinct_products_by_state": sales.distinct_products_by_state,
+    "state_sales": sales.state_sales_rows,
+    "city_share_of_state": sales.city_share_of_state,
+}
+
+
+def all_sales_reports(spark: SparkSession, folder: str, output: str,
+                      fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Join the sales tables once and write every sales report under ``output``.
+
+    The narrow joined rows are stored in the checkpoint folder, so the join
+    of order lines, orders and products runs once for all reports instead of
+    once per report.  Each report goes to ``<output>/<name>`` (an existing
+    folder is an error) and is returned as read back.
+    """
+    joined = store(joined_sales(spark, folder).select(
+        "orderlineid", "productid", "state", "city", "zipcode", "campaignid", "orderdate",
+        "productgroupname", "amount"), "joined-sales")
+    written = {}
+    for name, report in JOINED_REPORTS.items():
+        target = f"{output.rstrip('/')}/{name}"
+        report(joined).write.format(fmt).save(target)
+        written[name] = spark.read.format(fmt).load(target)
+    return written

@@ -246,3 +246,12 @@ def test_quoted_newlines_need_multi_line(spark, workdir):
     whole = delimited.read_invoice_folder(spark, folder, multi_line=True).collect()
     assert len(whole) == 1 and whole[0].Description == "TWO\nLINES"
     assert delimited.read_invoice_folder_inferred(spark, folder, sampling_ratio=0.5).count() >= 1
+
+
+def test_command_line_sales_reports(spark, sf0001, workdir):
+    from comptoir.__main__ import main
+    out = os.path.join(workdir, "reports")
+    main(["sales-reports", "--tables", sf0001, "--output", out])
+    assert sorted(os.listdir(out)) == sorted([
+        "approx_distinct_products_by_state", "campaign_revenue_5day", "city_revenue",
+        "city_share_of_state", "product_group_state_sales", "state_revenue_totals", "state_sales"])

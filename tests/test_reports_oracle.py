@@ -86,3 +86,17 @@ def test_quarantine_and_pricing_cover_every_line(spark, odd, workdir):
     assert priced.count() + failing.count() == raw.count()
     assert failing.filter("size(reasons) = 0").count() == 0
     assert priced.filter("total_amount IS NULL").count() == 0
+
+
+def test_all_sales_reports_from_one_join(spark, odd, workdir):
+    written = sales.all_sales_reports(spark, odd, f"{workdir}/reports")
+    statements = {"city_revenue": sales.CITY_REVENUE_SQL,
+                  "state_revenue_totals": sales.STATE_REVENUE_TOTALS_SQL,
+                  "product_group_state_sales": sales.PRODUCT_GROUP_STATE_SALES_SQL,
+                  "campaign_revenue_5day": sales.CAMPAIGN_REVENUE_5DAY_SQL,
+                  "state_sales": sales.STATE_SALES_SQL,
+                  "city_share_of_state": sales.CITY_SHARE_OF_STATE_SQL}
+    for name, sql in statements.items():
+        assert_same(written[name], odd, sql)
+    assert written["approx_distinct_products_by_state"].count() == \
+        written["state_revenue_totals"].count()
