@@ -71,10 +71,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", required=True)
     report.add_argument("--format", default="parquet", choices=["parquet", "csv", "orc"])
     report.add_argument("--overwrite", action="store_true", help="replace existing output")
-    everything = sub.add_parser("sales-reports", help="every sales report from one join")
-    everything.add_argument("--tables", required=True, help="folder of <table>.parquet")
-    everything.add_argument("--output", required=True)
-    everything.add_argument("--format", default="parquet", choices=["parquet", "orc"])
+    for command, text_help in (("sales-reports", "every sales report from one join"),
+                               ("invoice-reports", "every invoice report from one pricing")):
+        everything = sub.add_parser(command, help=text_help)
+        everything.add_argument("--tables", required=True, help="folder of <table>.parquet")
+        everything.add_argument("--output", required=True)
+        everything.add_argument("--format", default="parquet", choices=["parquet", "orc"])
     daily = sub.add_parser("retail-daily-batch", help="price invoices, write state sales as CSV")
     for option in ("--invoices", "--orders", "--lines", "--products", "--output"):
         daily.add_argument(option, required=True)
@@ -98,6 +100,8 @@ def main(argv: list[str] | None = None) -> None:
         writer.save(args.output)
     elif args.command == "sales-reports":
         sales.all_sales_reports(spark, args.tables, args.output, args.format)
+    elif args.command == "invoice-reports":
+        invoices.all_invoice_reports(spark, args.tables, args.output, args.format)
     elif args.command == "retail-daily-batch":
         batch.retail_daily_batch(spark, args.invoices, args.orders, args.lines, args.products,
                                  args.output)

@@ -29,7 +29,13 @@ PRICED_COLUMNS = ["source_file", "ID_client", "InvoiceNo", "StockCode", "Descrip
 
 
 def with_amounts(raw: DataFrame) -> DataFrame:
-    """Add decimal ``amount``, tiered ``reduction`` and decimal ``net``."""
+    """Add decimal ``amount``, tiered ``reduction`` and decimal ``net``.
+
+    Lines that already carry these columns (priced once and stored) are
+    returned as they are.
+    """
+    if {"amount", "reduction", "net"} <= set(raw.columns):
+        return raw
     amount = invoice_amount(F.col("Quantity"), F.col("UnitPrice"))
     return (raw.withColumn("amount", amount)
             .withColumn("reduction", tiered_discount(F.col("amount")))

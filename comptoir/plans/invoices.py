@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.dates import calendar_features, day_of, timestamp_of
 from comptoir.operators import invoices
+from comptoir.operators.materialize import store
 from comptoir.plans.sql_snippets import INVOICE_DAY, PRICED_INVOICES_CTE
 from comptoir.session import fresh_path
 from comptoir.tables import read_table
@@ -256,3 +257,38 @@ FROM invoice_lines GROUP BY StockCode"""
 
 INVOICE_AMOUNTS_BY_COUNTRY_SQL = f"""WITH {PRICED_INVOICES_CTE}
 SELECT Country, CAST(amount AS DOUBLE) AS amount FROM priced WHERE amount IS NOT NULL"""
+
+
+#: The reports written by ``all_invoice_reports``, each a function of priced lines.
+PRICED_REPORTS = {
+    "daily_country_net_income": invoices.daily_country_totals,
+    "country_discount_tiers": invoices.country_tier_totals,
+    "customer_invoice_totals": invoices.customer_totals,
+    "quarterly_country_revenue": invoices.quarterly_country_totals,
+    "stock_code_revenue": invoices.stock_code_totals,
+    "cancellations_by_country": invoices.cancellations_by_country,
+    "approx_amount_quantiles_by_country": invoices.amount_quantiles_by_country,
+    "approx_distinct_customers_by_country": invoices.distinct_customers_by_country,
+    "invoice_file_row_counts": invoices.file_row_counts,
+}
+
+
+def all_invoice_reports(spark: SparkSession, folder: str, output: str,
+                        fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Price the invoice lines once and write every invoice report under ``output``.
+
+    Parsing and pricing (regular expressions, decimal arithmetic) are the
+    costly part of these reports; the priced lines are stored in the
+    checkpoint folder with only the columns the reports read, and every
+    report aggregates them.  Each report goes to ``<output>/<name>`` (an
+    existing folder is an error) and is returned as read back.
+    """
+    priced = store(invoices.with_amounts(_raw(spark, folder)).select(
+        "source_file", "InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID",
+        "Country", "amount", "reduction", "net"), "priced-invoices")
+    written = {}
+    for name, report in PRICED_REPORTS.items():
+        target = f"{output.rstrip('/')}/{name}"
+        report(priced).write.format(fmt).save(target)
+        written[name] = spark.read.format(fmt).load(target)
+    return written

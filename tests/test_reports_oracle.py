@@ -100,3 +100,18 @@ def test_all_sales_reports_from_one_join(spark, odd, workdir):
         assert_same(written[name], odd, sql)
     assert written["approx_distinct_products_by_state"].count() == \
         written["state_revenue_totals"].count()
+
+
+def test_all_invoice_reports_from_one_pricing(spark, odd, workdir):
+    written = invoices.all_invoice_reports(spark, odd, f"{workdir}/reports")
+    statements = {"daily_country_net_income": invoices.DAILY_COUNTRY_NET_INCOME_SQL,
+                  "country_discount_tiers": invoices.COUNTRY_DISCOUNT_TIERS_SQL,
+                  "customer_invoice_totals": invoices.CUSTOMER_INVOICE_TOTALS_SQL,
+                  "quarterly_country_revenue": invoices.QUARTERLY_COUNTRY_REVENUE_SQL,
+                  "stock_code_revenue": invoices.STOCK_CODE_REVENUE_SQL,
+                  "cancellations_by_country": invoices.CANCELLATIONS_BY_COUNTRY_SQL,
+                  "invoice_file_row_counts": invoices.INVOICE_FILE_ROW_COUNTS_SQL}
+    for name, sql in statements.items():
+        assert_same(written[name], odd, sql)
+    assert written["approx_amount_quantiles_by_country"].count() == \
+        written["approx_distinct_customers_by_country"].count()
