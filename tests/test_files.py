@@ -255,3 +255,13 @@ def test_command_line_sales_reports(spark, sf0001, workdir):
     assert sorted(os.listdir(out)) == sorted([
         "approx_distinct_products_by_state", "campaign_revenue_5day", "city_revenue",
         "city_share_of_state", "product_group_state_sales", "state_revenue_totals", "state_sales"])
+
+
+def test_empty_string_beside_null(spark, workdir):
+    from comptoir.operators.tables import row_count
+    src = os.path.join(workdir, "src")
+    spark.createDataFrame([("", None), (None, "")], "a string, b string").write.parquet(src)
+    back = housekeeping.dataset_copy(spark, src, os.path.join(workdir, "t"),
+                                     os.path.join(workdir, "back"))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted([("", None), (None, "")], key=repr)
+    assert row_count(back.limit(0)).first().n_rows == 0
