@@ -265,3 +265,18 @@ def test_empty_string_beside_null(spark, workdir):
                                      os.path.join(workdir, "back"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted([("", None), (None, "")], key=repr)
     assert row_count(back.limit(0)).first().n_rows == 0
+
+
+def test_csv_keeps_empty_strings_apart_from_nulls(spark, workdir):
+    out = os.path.join(workdir, "csv")
+    rows = [("", None, " a "), (None, "", "")]
+    sinks.write_csv(spark.createDataFrame(rows, "a string, b string, c string"), out, header=True)
+    back = delimited.read_delimited(spark, out)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_quoted_blank_header_cell_is_c0(spark, workdir):
+    out = os.path.join(workdir, "blank")
+    df = spark.createDataFrame([("1", "a")], "x string, y string")
+    sinks.write_csv(df.select(F.col("x").alias(""), "y"), out, header=True)
+    assert delimited.read_delimited(spark, out).columns == ["_c0", "y"]
