@@ -246,6 +246,11 @@ def frequent_stock_codes_approx(spark: SparkSession, folder: str,
     return invoices.frequent_values(_raw(spark, folder), "StockCode", support)
 
 
+#: The frequent stock codes are counted exactly, so this states their result.
+FREQUENT_STOCK_CODES_APPROX_SQL = """
+SELECT StockCode, count(*) AS est_lines FROM invoice_lines GROUP BY StockCode
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM invoice_lines)"""
+
 #: Exact counts behind the approximate reports, used to check their error bounds.
 EXACT_DISTINCT_CUSTOMERS_BY_COUNTRY_SQL = """
 SELECT Country, count(*) AS lines, count(DISTINCT CustomerID) AS customers

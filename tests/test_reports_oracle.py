@@ -23,6 +23,7 @@ CASES = [
     (invoices.stock_code_revenue, invoices.STOCK_CODE_REVENUE_SQL),
     (invoices.invoice_file_row_counts, invoices.INVOICE_FILE_ROW_COUNTS_SQL),
     (invoices.cancellations_by_country, invoices.CANCELLATIONS_BY_COUNTRY_SQL),
+    (invoices.frequent_stock_codes_approx, invoices.FREQUENT_STOCK_CODES_APPROX_SQL),
     (invoices.duplicate_invoice_lines, invoices.DUPLICATE_INVOICE_LINES_SQL),
     (invoices.late_invoice_lines, invoices.LATE_INVOICE_LINES_SQL),
     (invoices.invoice_parse_failures, invoices.INVOICE_PARSE_FAILURES_SQL),
