@@ -264,3 +264,32 @@ def test_load_date_label_and_nested_records(spark):
         F.struct(F.lit("test").alias("_1"), person.alias("_2"), F.lit(67).alias("_3")).alias("n")).first()
     assert row.t._3 == "False" and isinstance(row.t._3, str)
     assert row.n._2.age == 21 and row.n._2.prenom == "Maëlle"
+
+
+def test_state_totals_under_a_hot_state(spark):
+    from pyspark.sql import Window
+    rows = spark.range(0, 60_000, numPartitions=8).select(
+        F.col("id").alias("orderlineid"),
+        F.lit("00001").alias("zipcode"),
+        F.lit("BOOK").alias("productgroupname"),
+        F.when(F.col("id") % 3 == 0, F.lit("NY"))
+         .when(F.col("id") % 101 == 0, F.lit(None))
+         .otherwise(F.concat(F.lit("S"), (F.col("id") % 40).cast("string"))).alias("state"),
+        ((F.col("id") % 997).cast("decimal(35,3)") / 7).cast("decimal(35,3)").alias("amount"))
+    brute = rows.select("orderlineid", "state",
+                        F.sum("amount").over(Window.partitionBy("state")).cast("double")
+                        .alias("Ventes_par_departement"))
+    want = sorted(map(tuple, brute.collect()), key=repr)
+    saved = {k: spark.conf.get(k) for k in (
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    try:
+        for limit in (200_000, 0):
+            got = sales.state_sales_rows(rows, max_broadcast_rows=limit).select(
+                "orderlineid", "state", "Ventes_par_departement")
+            assert sorted(map(tuple, got.collect()), key=repr) == want
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
