@@ -1,6 +1,7 @@
 """Command line: run a job and write its result.
 
-    python -m comptoir --master 'local[8]' report city_revenue --tables /data/retail --output /out/city --format csv
+    python -m comptoir --master 'local[8]' report city_revenue --tables /data/retail \\
+        --output /out/city --format csv
     python -m comptoir retail-daily-batch --invoices /in/invoices --orders /in/orders.txt \\
         --lines /in/orderline.txt --products /in/product.txt --output /out/sales
     python -m comptoir text-batch --texts /in/texts --tables /data/retail --output /out/text
@@ -89,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     args = _parser().parse_args(argv)
     spark = _session(args.master)
     if args.command == "report":
@@ -107,9 +109,10 @@ def main(argv: list[str] | None = None) -> None:
                                  args.output)
     else:
         out = args.output.rstrip("/")
-        counts = batch.text_batch(spark, args.texts, read_table(spark, args.tables, "grade_records"),
-                                  f"{out}/keyword_occurrences", f"{out}/grade_tuples",
-                                  f"{out}/grade_tuples_single", overwrite=args.overwrite)
+        grade_records = read_table(spark, args.tables, "grade_records")
+        counts = batch.text_batch(spark, args.texts, grade_records, f"{out}/keyword_occurrences",
+                                  f"{out}/grade_tuples", f"{out}/grade_tuples_single",
+                                  overwrite=args.overwrite)
         counts.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(
             f"{out}/word_counts")
 

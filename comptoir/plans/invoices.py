@@ -90,6 +90,7 @@ FROM p"""
 
 
 def daily_country_net_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, sales and net income per (invoice day, Country)."""
     return invoices.daily_country_totals(_raw(spark, folder))
 
 
@@ -101,6 +102,7 @@ FROM priced GROUP BY ALL"""
 
 
 def country_discount_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, sales and net income per (Country, tiered discount)."""
     return invoices.country_tier_totals(_raw(spark, folder))
 
 
@@ -111,6 +113,7 @@ FROM priced GROUP BY Country, reduction"""
 
 
 def customer_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct invoices, lines, sales and net income per buying account."""
     return invoices.customer_totals(_raw(spark, folder))
 
 
@@ -122,17 +125,19 @@ FROM priced GROUP BY CustomerID"""
 
 
 def quarterly_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and sales per (year, quarter, Country) of the invoice day."""
     return invoices.quarterly_country_totals(_raw(spark, folder))
 
 
 QUARTERLY_COUNTRY_REVENUE_SQL = f"""WITH {PRICED_INVOICES_CTE},
 d AS (SELECT *, {INVOICE_DAY} AS invoice_date FROM priced)
-SELECT CAST(year(invoice_date) AS INTEGER) AS year, CAST(quarter(invoice_date) AS INTEGER) AS quarter,
-       Country, count(*) AS lines, CAST(sum(amount) AS DOUBLE) AS total_amount
+SELECT CAST(year(invoice_date) AS INTEGER) AS year,
+       CAST(quarter(invoice_date) AS INTEGER) AS quarter, Country, count(*) AS lines, CAST(sum(amount) AS DOUBLE) AS total_amount
 FROM d GROUP BY ALL"""
 
 
 def stock_code_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and sales per stock code."""
     return invoices.stock_code_totals(_raw(spark, folder))
 
 
@@ -158,6 +163,7 @@ FROM priced GROUP BY Country"""
 
 
 def invoice_file_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of lines of each daily invoice file."""
     return invoices.file_row_counts(_raw(spark, folder))
 
 
@@ -166,6 +172,7 @@ SELECT source_file, count(*) AS n_rows FROM invoice_lines GROUP BY source_file""
 
 
 def duplicate_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line contents found two or more times, with copy and file counts."""
     return invoices.duplicate_contents(_raw(spark, folder))
 
 
@@ -176,6 +183,7 @@ FROM invoice_lines GROUP BY ALL HAVING count(*) >= 2"""
 
 
 def late_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily file: lines, lines dated before the file's day, largest delay."""
     return invoices.late_lines_by_file(_raw(spark, folder))
 
 
@@ -234,15 +242,18 @@ SELECT * FROM r WHERE len(reasons) > 0"""
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and an estimate of distinct buying accounts per Country."""
     return invoices.distinct_customers_by_country(_raw(spark, folder))
 
 
 def approx_amount_quantiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount count and approximate median and 90th percentile per Country."""
     return invoices.amount_quantiles_by_country(_raw(spark, folder))
 
 
 def frequent_stock_codes_approx(spark: SparkSession, folder: str,
                                 support: float = 0.01) -> DataFrame:
+    """Stock codes on at least ``support`` of all lines, with their line counts."""
     return invoices.frequent_values(_raw(spark, folder), "StockCode", support)
 
 

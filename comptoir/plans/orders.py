@@ -13,6 +13,7 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_period_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated order's time with its 5-second period."""
     return orders.periods(_orders(spark, folder), "5 seconds", keep_time=True)
 
 
@@ -24,6 +25,7 @@ SELECT orderdate, start, start + INTERVAL '5 seconds' AS "end" FROM b"""
 
 
 def order_period_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated order's 5-day period."""
     return orders.periods(_orders(spark, folder), "5 days")
 
 
@@ -34,6 +36,7 @@ SELECT start, start + INTERVAL '5 days' AS "end" FROM b"""
 
 
 def order_counts_5second(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of orders in each 5-second period."""
     return orders.counts_per_period(_orders(spark, folder), "5 seconds")
 
 
@@ -44,6 +47,7 @@ SELECT start, start + INTERVAL '5 seconds' AS "end", count(*) AS n_orders FROM b
 
 
 def state_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's state with its name from the small state map."""
     return orders.with_state_name(_orders(spark, folder))
 
 

@@ -11,6 +11,7 @@ from comptoir.tables import read_table
 
 
 def product_string_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product with its group-name fragment and length, id|stock key and lower-case code."""
     return products.string_features(read_table(spark, folder, "products"))
 
 

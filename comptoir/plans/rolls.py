@@ -13,6 +13,7 @@ def _rolls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capitalized_first_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roll's first names with the first character upper-cased."""
     return rolls.capitalized_names(_rolls(spark, folder))
 
 
@@ -24,6 +25,7 @@ FROM class_rolls"""
 
 
 def seat_number_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roll's odd seat numbers from 1 below its seat count."""
     return rolls.seat_numbers(_rolls(spark, folder))
 
 
@@ -34,6 +36,7 @@ FROM class_rolls"""
 
 
 def first_listed_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roll's first listed name (NULL for an empty or missing list)."""
     return rolls.first_names(_rolls(spark, folder))
 
 
@@ -41,6 +44,7 @@ FIRST_LISTED_NAME_SQL = "SELECT roll_id, first_names[1] AS first_name FROM class
 
 
 def names_ending_in_n(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roll's names ending in a lower-case n, in list order."""
     return rolls.names_ending_in(_rolls(spark, folder), "n")
 
 
@@ -49,6 +53,7 @@ SELECT roll_id, list_filter(first_names, lambda x: suffix(x, 'n')) AS names_n FR
 
 
 def count_names_ending_in_n(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roll's number of names ending in a lower-case n."""
     return rolls.count_names_ending_in(_rolls(spark, folder), "n")
 
 
@@ -59,6 +64,7 @@ FROM class_rolls"""
 
 
 def scores_above_five(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roll's scores above 5, in list order."""
     return rolls.scores_above(_rolls(spark, folder), 5)
 
 
@@ -67,6 +73,7 @@ SELECT roll_id, list_filter(scores, lambda x: x > 5) AS high_scores FROM class_r
 
 
 def doubled_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roll's scores, each doubled."""
     return rolls.doubled_scores(_rolls(spark, folder))
 
 
@@ -75,6 +82,7 @@ SELECT roll_id, [CAST(x * 2 AS INTEGER) FOR x IN scores] AS scores_x2 FROM class
 
 
 def teacher_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roll's (room, teacher, seats) record and the teacher's age read through it."""
     return rolls.teacher_records(_rolls(spark, folder))
 
 

@@ -29,6 +29,7 @@ FROM joined"""
 
 
 def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per (state, city) of the joined order lines."""
     return sales.revenue_by_city(joined_sales(spark, folder))
 
 
@@ -37,6 +38,7 @@ SELECT state, city, CAST(sum(amount) AS DOUBLE) AS revenue FROM joined GROUP BY
 
 
 def state_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined lines and sales per state."""
     return sales.revenue_by_state(joined_sales(spark, folder))
 
 
@@ -46,6 +48,7 @@ FROM joined GROUP BY state"""
 
 
 def city_share_of_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's sales beside its state's sales and their ratio."""
     return sales.city_share_of_state(joined_sales(spark, folder))
 
 
@@ -58,6 +61,7 @@ FROM c JOIN s ON c.state IS NOT DISTINCT FROM s.state"""
 
 
 def product_group_state_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined lines and sales per (state, product group)."""
     return sales.revenue_by_state_and_group(joined_sales(spark, folder))
 
 
@@ -67,6 +71,7 @@ FROM joined GROUP BY state, productgroupname"""
 
 
 def campaign_revenue_5day(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined lines and sales per (campaign, 5-day period of the order date)."""
     return sales.revenue_by_campaign_period(joined_sales(spark, folder), "5 days")
 
 
@@ -79,10 +84,12 @@ FROM b GROUP BY campaignid, start"""
 
 
 def approx_distinct_products_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined lines and an estimate of distinct products per state."""
     return sales.distinct_products_by_state(joined_sales(spark, folder))
 
 
 def unmatched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines the sales joins drop, with the reason."""
     return sales.unmatched_lines(read_table(spark, folder, "order_lines"),
                                  read_table(spark, folder, "shop_orders"),
                                  read_table(spark, folder, "products"))
@@ -98,6 +105,7 @@ WHERE orderid IS NULL OR NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.orderid
 
 
 def order_header_line_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's header totals beside the count and sum of its lines."""
     return sales.header_line_check(read_table(spark, folder, "shop_orders"),
                                    read_table(spark, folder, "order_lines"))
 

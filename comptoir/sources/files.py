@@ -18,6 +18,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
@@ -28,21 +29,25 @@ def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder; True on success."""
     fs, src = _fs_and_path(spark, source)
     return bool(fs.rename(src, _fs_and_path(spark, target)[1]))
 
 
 def delete(spark: SparkSession, path: str, recursive: bool = True) -> bool:
+    """Delete a file or folder; True on success."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.delete(p, recursive))
 
 
 def copy_from_local(spark: SparkSession, local: str, target: str) -> None:
+    """Copy a local file or folder into the session's file system."""
     fs, dst = _fs_and_path(spark, target)
     fs.copyFromLocalFile(False, True, _fs_and_path(spark, local)[1], dst)
 
 
 def copy_to_local(spark: SparkSession, source: str, local: str) -> None:
+    """Copy a file or folder of the session's file system to local disk."""
     fs, src = _fs_and_path(spark, source)
     fs.copyToLocalFile(False, src, _fs_and_path(spark, local)[1], True)
 

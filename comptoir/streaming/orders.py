@@ -38,4 +38,5 @@ def start_watermarked_counts(spark: SparkSession, landing: str, order_schema: St
 
 
 def read_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The closed periods written so far, with their order counts."""
     return spark.read.parquet(output)

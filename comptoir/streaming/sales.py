@@ -39,5 +39,6 @@ def start_state_sales(spark: SparkSession, landing: str, line_schema: StructType
 
 
 def state_sales(spark: SparkSession, output: str) -> DataFrame:
+    """Current joined lines and sales per state from the update log."""
     latest = read_update_log(spark, output, ["state"], ["lines", "revenue_dec"])
     return latest.select("state", "lines", to_double(F.col("revenue_dec")).alias("revenue"))
