@@ -280,3 +280,11 @@ def test_quoted_blank_header_cell_is_c0(spark, workdir):
     df = spark.createDataFrame([("1", "a")], "x string, y string")
     sinks.write_csv(df.select(F.col("x").alias(""), "y"), out, header=True)
     assert delimited.read_delimited(spark, out).columns == ["_c0", "y"]
+
+
+def test_command_line_invoice_reports(spark, sf0001, workdir):
+    from comptoir.__main__ import main
+    from comptoir.plans.invoices import PRICED_REPORTS
+    out = os.path.join(workdir, "reports")
+    main(["invoice-reports", "--tables", sf0001, "--output", out, "--format", "orc"])
+    assert sorted(os.listdir(out)) == sorted(PRICED_REPORTS)
