@@ -18,6 +18,9 @@ from comptoir.functions.text import composite_key
 #: Countries whose undiscounted lines are reported, compared exactly as stored.
 HOME_COUNTRIES = ("United Kingdom", "France", "USA")
 
+#: Value of the constant column ``valeur_constante`` on every priced line.
+CONSTANT_VALUE = 50
+
 #: The raw columns of an invoice file, in file order.
 INVOICE_TEXT_COLUMNS = ["_c0", "InvoiceNo", "StockCode", "Description", "Quantity",
                         "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
@@ -56,7 +59,7 @@ def price_lines(raw: DataFrame, as_of: Column | None = None) -> DataFrame:
         F.col("InvoiceNo").cast("string").alias("InvoiceNo"),
         parse_integer(F.col("StockCode"), "int").alias("StockCode"),
         "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country",
-        F.lit(50).alias("valeur_constante"),
+        F.lit(CONSTANT_VALUE).alias("valeur_constante"),
         composite_key(F.col("InvoiceNo"), F.col("_c0")).alias("ID_commande"),
         to_double(F.col("amount")).alias("total_amount"),
         created.cast("timestamp").alias("Created_dt"),
