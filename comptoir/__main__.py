@@ -5,6 +5,8 @@
     python -m comptoir retail-daily-batch --invoices /in/invoices --orders /in/orders.txt \\
         --lines /in/orderline.txt --products /in/product.txt --output /out/sales
     python -m comptoir text-batch --texts /in/texts --tables /data/retail --output /out/text
+    python -m comptoir stream invoice-pricing --landing /in/invoices --output /out/priced \\
+        --checkpoint /ckpt/priced
 
 With ``spark-submit`` the session comes from the submit settings; run
 directly, pass ``--master local[8]`` for a local session.
@@ -18,8 +20,23 @@ from pyspark.sql import SparkSession
 
 from comptoir.plans import batch, grades, invoices, orders, products, rolls, sales, text
 from comptoir.session import RECOMMENDED_CONF
+from comptoir.streaming import invoices as invoice_streams
+from comptoir.streaming import text as text_streams
+from comptoir.streaming.common import run_until_idle
 from comptoir.tables import read_table
 
+#: Streaming jobs runnable once over the files landed since their last run.
+STREAMS = {
+    "invoice-pricing": lambda spark, a: invoice_streams.start_invoice_pricing(
+        spark, a.landing, a.output, a.checkpoint),
+    "undiscounted-lines": lambda spark, a: invoice_streams.start_invoice_pricing(
+        spark, a.landing, a.output, a.checkpoint, undiscounted_only=True),
+    "country-net-income": lambda spark, a: invoice_streams.start_country_net_income(
+        spark, a.landing, a.output, a.checkpoint),
+    "word-count": lambda spark, a: text_streams.start_word_count(
+        spark, a.landing, a.output, a.checkpoint),
+}
+
 #: Table-bound reports by name; each takes (spark, tables folder).
 REPORTS = {
     name: getattr(module, name)
@@ -81,6 +98,10 @@ def _parser() -> argparse.ArgumentParser:
     daily = sub.add_parser("retail-daily-batch", help="price invoices, write state sales as CSV")
     for option in ("--invoices", "--orders", "--lines", "--products", "--output"):
         daily.add_argument(option, required=True)
+    stream = sub.add_parser("stream", help="process the files landed since the last run")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    for option in ("--landing", "--output", "--checkpoint"):
+        stream.add_argument(option, required=True)
     texts = sub.add_parser("text-batch", help="word counts of a text folder, grade tuples as text")
     texts.add_argument("--texts", required=True, help="folder of text files")
     texts.add_argument("--tables", required=True, help="folder holding grade_records.parquet")
@@ -104,6 +125,8 @@ def main(argv: list[str] | None = None) -> None:
         sales.all_sales_reports(spark, args.tables, args.output, args.format)
     elif args.command == "invoice-reports":
         invoices.all_invoice_reports(spark, args.tables, args.output, args.format)
+    elif args.command == "stream":
+        run_until_idle(STREAMS[args.job](spark, args))
     elif args.command == "retail-daily-batch":
         batch.retail_daily_batch(spark, args.invoices, args.orders, args.lines, args.products,
                                  args.output)

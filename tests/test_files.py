@@ -288,3 +288,17 @@ def test_command_line_invoice_reports(spark, sf0001, workdir):
     out = os.path.join(workdir, "reports")
     main(["invoice-reports", "--tables", sf0001, "--output", out, "--format", "orc"])
     assert sorted(os.listdir(out)) == sorted(PRICED_REPORTS)
+
+
+def test_command_line_stream_runs_new_files_once(spark, workdir):
+    from comptoir.__main__ import main
+    landing = os.path.join(workdir, "landing", "invoices")
+    write_invoice_file(landing, "2010-12-06", INVOICE_ROWS)
+    args = ["stream", "invoice-pricing", "--landing", landing,
+            "--output", os.path.join(workdir, "out"), "--checkpoint", os.path.join(workdir, "ck")]
+    main(args)
+    main(args)
+    assert spark.read.parquet(os.path.join(workdir, "out")).count() == len(INVOICE_ROWS)
+    write_invoice_file(landing, "2010-12-07", INVOICE_ROWS[:1])
+    main(args)
+    assert spark.read.parquet(os.path.join(workdir, "out")).count() == len(INVOICE_ROWS) + 1
