@@ -44,7 +44,7 @@ REPORTS = {
         (sales, ["state_sales", "city_revenue", "state_revenue_totals", "city_share_of_state",
                  "product_group_state_sales", "campaign_revenue_5day",
                  "approx_distinct_products_by_state", "unmatched_order_lines",
-                 "order_header_line_check"]),
+                 "order_header_line_check", "order_line_amount_check"]),
         (invoices, ["invoice_pricing", "undiscounted_invoice_lines", "invoice_id_labels",
                     "invoice_calendar_features", "daily_country_net_income",
                     "country_discount_tiers", "customer_invoice_totals",

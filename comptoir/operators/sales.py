@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import tumbling
+from comptoir.functions.money import LINE_PRICE_TYPE as LINE_PRICE
+from comptoir.functions.money import UNITS_TYPE as UNITS
 from comptoir.functions.money import sales_amount, to_double
 from comptoir.operators.materialize import (DEFAULT_MAX_BROADCAST_ROWS, join_small, store,
                                             store_small)
@@ -174,3 +176,25 @@ def header_line_check(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "orderid", "header_totalprice", "header_numorderlines",
         F.coalesce(F.col("line_count"), F.lit(0)).alias("line_count"),
         to_double(F.col("line_dec")).alias("line_total"))
+
+
+def line_amount_check(lines: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Order lines whose amounts cannot be trusted, with the reason.
+
+    ``missing`` when unit price, units or total price is NULL; otherwise
+    ``non_positive`` when the total price is zero or negative; otherwise
+    ``mismatch`` when it differs from unit price x units by more than
+    ``tolerance`` (compared in decimals).  ``expected`` is unit price x units
+    rounded half up to 2 places.
+    """
+    product = (F.col("unitprice").try_cast(LINE_PRICE)
+               * F.col("numunits").try_cast(UNITS))
+    total = F.col("totalprice").try_cast(LINE_PRICE)
+    reason = (F.when(F.col("unitprice").isNull() | F.col("numunits").isNull()
+                     | F.col("totalprice").isNull(), F.lit("missing"))
+              .when(F.col("totalprice") <= 0, F.lit("non_positive"))
+              .when(F.abs(total - product) > tolerance, F.lit("mismatch")))
+    checked = lines.select("orderlineid", "orderid", "unitprice", "numunits", "totalprice",
+                           to_double(F.round(product, 2)).alias("expected"),
+                           reason.alias("reason"))
+    return checked.filter(F.col("reason").isNotNull())

@@ -104,6 +104,27 @@ WHERE orderid IS NULL OR NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.orderid
    OR productid IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.productid = l.productid)"""
 
 
+def order_line_amount_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with a missing, non-positive or inconsistent total price."""
+    return sales.line_amount_check(read_table(spark, folder, "order_lines"))
+
+
+ORDER_LINE_AMOUNT_CHECK_SQL = """
+WITH c AS (
+  SELECT orderlineid, orderid, unitprice, numunits, totalprice,
+         CAST(unitprice AS DECIMAL(27,10)) * CAST(numunits AS DECIMAL(10,0)) AS e
+  FROM order_lines),
+r AS (
+  SELECT orderlineid, orderid, unitprice, numunits, totalprice,
+         CAST(round(e, 2) AS DOUBLE) AS expected,
+         CASE WHEN unitprice IS NULL OR numunits IS NULL OR totalprice IS NULL THEN 'missing'
+              WHEN totalprice <= 0 THEN 'non_positive'
+              WHEN abs(CAST(totalprice AS DECIMAL(27,10)) - e) > 0.005 THEN 'mismatch'
+         END AS reason
+  FROM c)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+
 def order_header_line_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's header totals beside the count and sum of its lines."""
     return sales.header_line_check(read_table(spark, folder, "shop_orders"),

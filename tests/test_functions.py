@@ -293,3 +293,12 @@ def test_state_totals_under_a_hot_state(spark):
     finally:
         for key, value in saved.items():
             spark.conf.set(key, value)
+
+
+def test_line_amount_check_reasons(spark):
+    lines = spark.createDataFrame(
+        [(1, 10, 2.5, 2, 5.0), (2, 10, 2.5, 2, 5.004), (3, 10, 2.5, 2, 5.01),
+         (4, 10, None, 2, 5.0), (5, 10, 2.5, 2, 0.0), (6, 10, 1.005, 3, 3.015)],
+        "orderlineid long, orderid long, unitprice double, numunits int, totalprice double")
+    got = {r.orderlineid: (r.reason, r.expected) for r in sales.line_amount_check(lines).collect()}
+    assert got == {3: ("mismatch", 5.0), 4: ("missing", None), 5: ("non_positive", 5.0)}

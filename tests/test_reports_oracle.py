@@ -14,6 +14,7 @@ CASES = [
     (sales.campaign_revenue_5day, sales.CAMPAIGN_REVENUE_5DAY_SQL),
     (sales.unmatched_order_lines, sales.UNMATCHED_ORDER_LINES_SQL),
     (sales.order_header_line_check, sales.ORDER_HEADER_LINE_CHECK_SQL),
+    (sales.order_line_amount_check, sales.ORDER_LINE_AMOUNT_CHECK_SQL),
     (invoices.invoice_calendar_features, invoices.INVOICE_CALENDAR_FEATURES_SQL),
     (invoices.invoice_id_labels, invoices.INVOICE_ID_LABELS_SQL),
     (invoices.daily_country_net_income, invoices.DAILY_COUNTRY_NET_INCOME_SQL),
