@@ -1,6 +1,7 @@
 """Generated strings: the Spark expressions agree with plain-Python versions of
 the JVM string rules they reproduce."""
 
+import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -85,3 +86,36 @@ def test_invoice_amount_is_exact(spark, pairs):
     got = [r.a for r in df.select("i", invoice_amount(F.col("q"), F.col("p")).alias("a"))
            .orderBy("i").collect()]
     assert got == [exact_amount(q, p) for q, p in pairs]
+
+
+DAYS = st.builds(lambda y, m, d, tail: f"{y:04d}-{m:02d}-{d:02d}{tail}",
+                 st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32),
+                 st.sampled_from(["", " 10:20:30", " 24:00:00", " 9:05", "T10:00:00", "x", " "]))
+
+
+def python_day(text: str):
+    m = re.match(r"^(\d{4})-(\d{2})-(\d{2})(?=$|\s)", text)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+def python_timestamp(text: str):
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?", text):
+        return None
+    try:
+        return dt.datetime.fromisoformat(text if " " in text else text + " 00:00:00")
+    except ValueError:
+        return None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(DAYS, min_size=1, max_size=40))
+def test_day_and_timestamp_parsing(spark, values):
+    from comptoir.functions.dates import day_of, timestamp_of
+    assert evaluate(spark, values, day_of(F.col("v"))) == [python_day(v) for v in values]
+    assert evaluate(spark, values, timestamp_of(F.col("v"))) == \
+        [python_timestamp(v) for v in values]
