@@ -119,3 +119,33 @@ def test_day_and_timestamp_parsing(spark, values):
     assert evaluate(spark, values, day_of(F.col("v"))) == [python_day(v) for v in values]
     assert evaluate(spark, values, timestamp_of(F.col("v"))) == \
         [python_timestamp(v) for v in values]
+
+
+NAME_LISTS = st.one_of(st.none(), st.lists(st.one_of(st.none(), st.text(
+    alphabet=st.sampled_from(["n", "N", "a", "é", " ", "ß"]), max_size=4)), max_size=6))
+SCORE_LISTS = st.one_of(st.none(), st.lists(st.one_of(st.none(), st.integers(0, 20)), max_size=6))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(NAME_LISTS, SCORE_LISTS, st.one_of(st.none(), st.integers(-2, 30))),
+                min_size=1, max_size=30))
+def test_list_operations(spark, rolls):
+    from comptoir.functions import arrays
+    df = spark.createDataFrame([(i, n, s, k) for i, (n, s, k) in enumerate(rolls)],
+                               "i int, names array<string>, scores array<int>, seats int")
+    got = df.select(
+        "i", arrays.ending_with(F.col("names")).alias("e"),
+        arrays.count_ending_with(F.col("names")).alias("c"),
+        arrays.capitalize_each(F.col("names")).alias("cap"),
+        arrays.first_element(F.col("names")).alias("f"),
+        arrays.above(F.col("scores")).alias("hi"), arrays.times(F.col("scores")).alias("x2"),
+        arrays.stepped_range(F.lit(1), F.col("seats")).alias("r")).orderBy("i").collect()
+    for row, (names, scores, seats) in zip(got, rolls):
+        ends = None if names is None else [x for x in names if x is not None and x.endswith("n")]
+        assert row.e == ends and row.c == (None if ends is None else len(ends))
+        assert row.cap == (None if names is None else
+                           [None if x is None else capitalize(x) for x in names])
+        assert row.f == (names[0] if names else None)
+        assert row.hi == (None if scores is None else [x for x in scores if x is not None and x > 5])
+        assert row.x2 == (None if scores is None else [None if x is None else 2 * x for x in scores])
+        assert row.r == (None if seats is None else list(range(1, seats, 2)))
