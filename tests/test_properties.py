@@ -149,3 +149,24 @@ def test_list_operations(spark, rolls):
         assert row.hi == (None if scores is None else [x for x in scores if x is not None and x > 5])
         assert row.x2 == (None if scores is None else [None if x is None else 2 * x for x in scores])
         assert row.r == (None if seats is None else list(range(1, seats, 2)))
+
+
+AMOUNTS = st.one_of(st.none(), st.sampled_from([Decimal("15.00"), Decimal("20.00"),
+                                                Decimal("14.99"), Decimal("20.01")]),
+                    st.decimals(min_value=-50, max_value=50, places=2,
+                                allow_nan=False, allow_infinity=False))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(AMOUNTS, min_size=1, max_size=40))
+def test_discount_rules(spark, amounts):
+    from comptoir.functions import money
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "i int, a decimal(10,2)")
+    tier = money.tiered_discount(F.col("a"))
+    got = df.select("i", money.flat_discount(F.col("a")).alias("flat"), tier.alias("tier"),
+                    money.net_income(F.col("a"), tier).alias("net")).orderBy("i").collect()
+    for row, a in zip(got, amounts):
+        want_tier = None if a is None else 0 if a < 15 else 3 if a <= 20 else 4
+        assert row.flat == (3 if a is not None and a > 15 else 0)
+        assert row.tier == want_tier
+        assert row.net == (None if a is None else a - want_tier)
