@@ -170,3 +170,20 @@ def test_discount_rules(spark, amounts):
         assert row.flat == (3 if a is not None and a > 15 else 0)
         assert row.tier == want_tier
         assert row.net == (None if a is None else a - want_tier)
+
+
+TIMES = st.datetimes(min_value=dt.datetime(1890, 1, 1), max_value=dt.datetime(2100, 1, 1))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(TIMES, min_size=1, max_size=40), st.sampled_from([5, 5 * 86400]))
+def test_tumbling_periods(spark, times, seconds):
+    from comptoir.functions.dates import tumbling
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, ts timestamp_ntz")
+    period = tumbling(F.col("ts"), f"{seconds} seconds").alias("w")
+    got = df.select("i", period).orderBy("i").collect()
+    epoch = dt.datetime(1970, 1, 1)
+    for row, t in zip(got, times):
+        micros = (t - epoch) // dt.timedelta(microseconds=1)
+        start = epoch + dt.timedelta(microseconds=(micros // (seconds * 10**6)) * seconds * 10**6)
+        assert (row.w.start, row.w.end) == (start, start + dt.timedelta(seconds=seconds))
