@@ -30,7 +30,7 @@ from comptoir.llm.words import Words, blocks, mix, powers, windows
 
 _BASE = 0xA0761D6478BD642F
 #: Flagged windows that a task gathers before it sends them on.
-_GATHER = 2 << 20
+_GATHER = 1 << 20
 _CLAIMS = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("hashes", pa.binary()),
                      ("checks", pa.binary()), ("docs", pa.binary()), ("starts", pa.binary())])
 _CLAIMS_SQL = ("bucket int, settled boolean, hashes binary, checks binary, docs binary, "

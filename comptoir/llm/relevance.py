@@ -57,7 +57,7 @@ def cross_entropy_difference(docs: DataFrame, order: int = 5, id_column: str = "
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, cells), dtype=np.int64)
-        for part in blocks(batches):
+        for part in blocks(batches, limit=4 << 20):
             data, offsets = text_bytes(part["text"])
             place = _inside(offsets)
             target = np.repeat(part["target"].to_numpy(), np.diff(offsets))
@@ -109,7 +109,7 @@ def cross_entropy_difference(docs: DataFrame, order: int = 5, id_column: str = "
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         background, target = shared.value
-        for part in blocks(batches, limit=2 << 20):
+        for part in blocks(batches):
             data, offsets = text_bytes(part["text"])
             place, sizes = _inside(offsets), np.diff(offsets)
             means = []

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 _ROW_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 _BLOCK_BITS = 20
 #: Hashes that a task gathers before it sends a partial sketch.
-_GATHER = 4 << 20
+_GATHER = 2 << 20
 
 
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
-    return ((hashes * np.uint64(_ROW_FACTORS[row])) >> np.uint64(64 - bits)).astype(np.int64)
+    return ((hashes * np.uint64(_ROW_FACTORS[row])) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
 def _pack(gaps: np.ndarray, kind: type) -> bytes:
@@ -46,11 +46,12 @@ def _partial(hashes: np.ndarray, bits: int, depth: int) -> pa.RecordBatch:
     rows = {"block": [], "wide": [], "cells": []}
     block_bits = min(bits, _BLOCK_BITS)
     for row in range(depth):
-        cells = np.sort(_cells(hashes, row, bits))
-        cuts = np.searchsorted(cells, np.arange((1 << (bits - block_bits)) + 1) << block_bits)
-        wide = len(cells) << 7 < 1 << bits
+        cells = _cells(hashes, row, bits)
+        cells.sort()
+        cuts = np.searchsorted(cells, (np.arange((1 << (bits - block_bits)) + 1) << block_bits))
+        wide = len(cells) << 8 < 1 << bits
         for block in np.flatnonzero(np.diff(cuts)):
-            own = cells[cuts[block]:cuts[block + 1]] - (int(block) << block_bits)
+            own = cells[cuts[block]:cuts[block + 1]].astype(np.int64) - (int(block) << block_bits)
             rows["block"].append((row << (bits - block_bits)) + int(block))
             rows["wide"].append(wide)
             rows["cells"].append(_pack(np.diff(own, prepend=0), np.uint16 if wide else np.uint8))
