@@ -27,7 +27,7 @@ from comptoir.llm.words import blocks, text_bytes
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Text whose words are merged together, and the number of distinct words that ends a batch.
-_TEXT_BYTES, _WORD_LIMIT = 24 << 20, 400_000
+_TEXT_BYTES, _WORD_LIMIT = 12 << 20, 200_000
 _NONE = np.int32(2**31 - 1)
 
 
@@ -177,40 +177,47 @@ def encode(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN,
         run, "doc_id long, ids array<int>")
 
 
+def _decoded(batches: Iterable[pa.RecordBatch], tokens: list[bytes]
+             ) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[bytes]]]:
+    """Each batch with the ids and the decoded bytes of its texts."""
+    pieces, bounds = text_bytes(pa.array(tokens, pa.binary()))
+    for batch in batches:
+        ids = [np.zeros(0, np.int32) if x.values is None else x.values.to_numpy()
+               for x in batch["ids"]]
+        yield batch, ids, [_gathered(pieces, bounds, x)[0].tobytes() for x in ids]
+
+
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
-    """Bytes of every encoded text: ``doc_id``, ``ids`` and ``decoded`` (binary).
+    """Bytes of every encoded text: ``doc_id`` and ``decoded`` (binary).
 
     Null ids decode to no bytes.  An id outside the vocabulary is an error.
     """
     table = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, bounds = text_bytes(pa.array(table.value, pa.binary()))
-        for batch in batches:
-            texts = []
-            for k in range(len(batch)):
-                ids = batch["ids"][k].values
-                chosen = ids.to_numpy() if ids is not None else np.zeros(0, np.int32)
-                texts.append(_gathered(pieces, bounds, chosen)[0].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())],
-                names=["doc_id", "ids", "decoded"])
+        for batch, _, texts in _decoded(batches, table.value):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())],
+                                             names=["doc_id", "decoded"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, decoded binary")
 
-    return encoded.select("doc_id", "ids").mapInArrow(
-        run, "doc_id long, ids array<int>, decoded binary")
 
+def digests(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
+    """Short proof of an encoding: ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+    The digests are of the ids as little-endian 32-bit integers, and of the
+    bytes that the ids decode to.
+    """
+    table = encoded.sparkSession.sparkContext.broadcast(tokens)
 
-def digests(decoded: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens``, and SHA-256 of the ids (32-bit little-endian) and of the bytes."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.values.to_numpy().astype("<u4") for x in batch["ids"]]
+        digest = lambda data: hashlib.sha256(data).hexdigest()
+        for batch, ids, texts in _decoded(batches, table.value):
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids], pa.string()),
-                pa.array([hashlib.sha256(x.as_py()).hexdigest() for x in batch["decoded"]],
-                         pa.string())],
+                pa.array([digest(x.astype("<u4").tobytes()) for x in ids], pa.string()),
+                pa.array([digest(x) for x in texts], pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.mapInArrow(
+    return encoded.select("doc_id", "ids").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -48,8 +48,7 @@ def line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def tokenization(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     tokens = bpe.read_ranks(ranks_path())
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokens)
-    return bpe.digests(bpe.decode(encoded, tokens))
+    return bpe.digests(bpe.encode(read_table(spark, folder, "documents"), tokens), tokens)
 
 
 def target_relevance(spark: SparkSession, folder: str) -> DataFrame:
