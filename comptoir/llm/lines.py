@@ -24,15 +24,13 @@ def _spans(lines: Column, size: int) -> Column:
         F.sequence(F.lit(1), F.size(lines) - size + 1), lambda k: F.slice(lines, k, size)))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
-    """Documents without the lines of repeated runs.
+def repeated_lines(docs: DataFrame, min_lines: int = 2, id_column: str = "doc_id",
+                   text_column: str = "text") -> DataFrame:
+    """Lines to remove: ``doc_id`` and ``removed``, places in the text split at line feeds.
 
-    Returns ``doc_id``, ``text`` (the kept lines), ``n_lines`` and
-    ``n_removed``, a row for each row with an id; rows without one are left
-    out.  A null text stays null and has no lines; an empty text stays empty.
-    Rows that repeat an id are copies of one document: they lose the same
-    lines and are not repeats of each other.  Other columns are ignored.
+    Only documents that lose a line have a row.  Nulls and empty texts have no
+    lines; rows without an id are left out.  Rows that repeat an id are copies
+    of one document and not repeats of each other.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).alias("text")).where("doc_id IS NOT NULL")
@@ -60,15 +58,28 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, id_column: str =
     place = F.struct("doc_id", F.element_at("at", 1).alias("line"))
     first = store(spans.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                   .where("first <> last").select("content", "first"), "first")
-    later = (spans.join(first, "content").where(place != F.col("first"))
-             .select("doc_id", F.explode("at").alias("line"))
-             .groupBy("doc_id").agg(F.collect_set("line").alias("removed")))
-    later = store(later, "removed")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-    return docs.join(later, "doc_id", "left").select(
-        "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(
-            F.transform(kept, lambda k: F.get(lines, k)), "\n")).alias("text"),
-        F.coalesce(F.size(F.filter(lines, lambda line: line.isNotNull())), F.lit(0)).cast("long")
-        .alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"))
+    return store(spans.join(first, "content").where(place != F.col("first"))
+                 .select("doc_id", F.explode("at").alias("line"))
+                 .groupBy("doc_id").agg(F.collect_set("line").alias("removed")), "removed")
+
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, id_column: str = "doc_id",
+                          text_column: str = "text") -> DataFrame:
+    """All rows and columns of ``docs``, with the text cut and the number of lines removed.
+
+    ``n_removed`` is added as the last column, replacing one of that name.  A
+    null text stays null.  Rows without an id stay as they are; rows that
+    repeat an id lose the same lines.
+    """
+    removed = repeated_lines(docs, min_lines, id_column, text_column).withColumnsRenamed(
+        {"doc_id": "_doc_id", "removed": "_removed"})
+    lines = F.split(F.col(text_column), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
+    cut = F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
+    # What is removed grows with the corpus, so it is never broadcast, at no size.
+    return (docs.drop("n_removed")
+            .join(removed.hint("merge"), docs[id_column].cast("long") == removed["_doc_id"], "left")
+            .withColumns({text_column: F.when(F.col("_removed").isNull(), F.col(text_column))
+                          .otherwise(cut),
+                          "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long")})
+            .drop("_doc_id", "_removed"))

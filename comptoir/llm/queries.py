@@ -42,7 +42,7 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without runs of lines that occur earlier."""
-    return lines.remove_repeated_lines(read_table(spark, folder, "documents"))
+    return lines.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def tokenization(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,10 +53,8 @@ def tokenization(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to those labelled good than to all documents."""
-    good = read_table(spark, folder, "labels").where("quality = 1").select(
-        "doc_id", F.lit(True).alias("target")).distinct()
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return relevance.cross_entropy_difference(docs.join(good, "doc_id", "left"))
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    return relevance.cross_entropy_difference(read_table(spark, folder, "documents"), good)
 
 
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,23 +36,26 @@ def _inside(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
-def cross_entropy_difference(docs: DataFrame, order: int = 5, id_column: str = "doc_id",
-                             text_column: str = "text", target_column: str = "target"
-                             ) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 5,
+                             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score documents by target loss minus background loss, in bits per byte.
 
-    ``docs`` marks the target corpus by a boolean column; the background is the
-    whole of ``docs``.  Returns ``doc_id``, ``n_bytes``, ``target_loss``,
+    ``target`` lists the ids of the target corpus; the background is the whole
+    of ``docs``.  Returns ``doc_id``, ``n_bytes``, ``target_loss``,
     ``background_loss`` and ``difference``: the lower, the closer to the target.
 
-    A null or empty text has no losses (null).  A null mark means not target;
-    with no target text at all, both models are the background's and every
+    A null or empty text has no losses (null).  Repeated and unknown target ids
+    change nothing; with no target text at all, both models are the background's and every
     difference is 0.  Rows with a null or repeated id are scored like any
     other.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                       F.col(text_column).alias("text"),
-                       F.coalesce(F.col(target_column), F.lit(False)).alias("target"))
+                       F.col(text_column).alias("text"))
+    target = target.select(F.col(id_column).cast("long").alias("doc_id")).distinct().withColumn(
+        "chosen", F.lit(True))
+    # Both sides grow with the corpus, so neither is broadcast, at no size.
+    marked = docs.join(target.hint("merge"), "doc_id", "left").select(
+        "text", F.coalesce("chosen", F.lit(False)).alias("target"))
     cells = 1 << CELL_BITS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +86,7 @@ def cross_entropy_difference(docs: DataFrame, order: int = 5, id_column: str = "
                          "counts": [total.astype(np.float32).tobytes()]})
 
     models = np.zeros((2, cells), dtype=np.float32)
-    for block, counts in docs.select("text", "target").mapInArrow(
+    for block, counts in marked.mapInArrow(
             count, "block int, cells binary, counts binary").groupBy("block").applyInArrow(
             add, "block int, counts binary").collect():
         models[:, block << _BLOCK_BITS:(block + 1) << _BLOCK_BITS] = np.frombuffer(
@@ -122,6 +125,6 @@ def cross_entropy_difference(docs: DataFrame, order: int = 5, id_column: str = "
                  *(pa.array(x, pa.float64(), mask=empty) for x in (*means, means[0] - means[1]))],
                 names=["doc_id", "n_bytes", "target_loss", "background_loss", "difference"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.mapInArrow(
         score, "doc_id long, n_bytes long, target_loss double, background_loss double, "
                "difference double")
