@@ -26,16 +26,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete runs of lines that occur earlier, and documents of which nothing is left."""
-    cut = lines.remove_repeated_lines(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text").alias("_text")).dropDuplicates(["_id"])
-    changed = F.col("_id").isNotNull()
-    columns = {"text": F.when(changed, F.col("_text")).otherwise(F.col("text"))}
+    cut = lines.remove_repeated_lines(docs).where(
+        (F.col("n_removed") == 0) | (F.trim("text", F.lit(" \t\n\r")) != ""))
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(changed, F.char_length("_text").cast("long")).otherwise(
-            F.col("n_chars"))
-    return (docs.join(cut, docs["doc_id"] == cut["_id"], "left")
-            .where(~changed | (F.trim("_text", F.lit(" \t\n\r")) != ""))
-            .withColumns(columns).select(*docs.columns))
+        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars"))
+                             .otherwise(F.char_length("text").cast("long")))
+    return cut.select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
