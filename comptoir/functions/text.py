@@ -12,7 +12,7 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 
 def split_tokens(text: Column, delimiter: str = " ") -> Column:
-    """Split at every ``delimiter`` the way ``String.split`` does.
+    """Split at every ``delimiter``, one character, the way ``String.split`` does.
 
     Empty pieces before or between delimiters stay, trailing empty pieces are
     dropped; an empty string gives ``['']`` and a string made only of
@@ -20,7 +20,7 @@ def split_tokens(text: Column, delimiter: str = " ") -> Column:
     punctuation) splits.
     """
     pattern = re.escape(delimiter)
-    stripped = F.regexp_replace(text, f"(?:{pattern})+\\z", "")
+    stripped = F.rtrim(text, F.lit(delimiter))
     return (F.when(text == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

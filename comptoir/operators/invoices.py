@@ -14,6 +14,7 @@ from comptoir.functions.dates import day_of, leading_day
 from comptoir.functions.money import (flat_discount, invoice_amount, net_income, parse_integer,
                                       tiered_discount, to_double)
 from comptoir.functions.text import composite_key
+from comptoir.operators.tables import distinct_estimate
 
 #: Countries whose undiscounted lines are reported, compared exactly as stored.
 HOME_COUNTRIES = ("United Kingdom", "France", "USA")
@@ -178,9 +179,9 @@ def late_lines_by_file(raw: DataFrame) -> DataFrame:
         F.max(F.when(late, delay)).alias("max_days_late"))
 
 
-_QUANTITY_OK = r"^[+-]?[0-9]+$"
-_PRICE_OK = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_DATE_OK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_QUANTITY_OK = r"^[+-]?[0-9]+\z"
+_PRICE_OK = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_DATE_OK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_failure_reasons(quantity: Column, price: Column, date: Column) -> Column:
@@ -207,11 +208,11 @@ def split_parse_failures(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return failing, passing
 
 
-def distinct_customers_by_country(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_customers_by_country(raw: DataFrame) -> DataFrame:
     """Lines and an estimate (HyperLogLog++) of distinct CustomerID per Country."""
     return raw.groupBy("Country").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("CustomerID", rsd).cast("bigint").alias("customers"))
+        distinct_estimate("CustomerID").alias("customers"))
 
 
 def amount_quantiles_by_country(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:

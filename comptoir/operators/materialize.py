@@ -1,4 +1,4 @@
-"""Stored intermediate tables and size-checked broadcasts.
+"""Stored intermediate tables.
 
 An intermediate result that several steps read is written once as Parquet
 into the session's shared checkpoint folder and read back.  That cuts the
@@ -9,35 +9,12 @@ rows exactly once, and gives the planner real file sizes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from comptoir.session import fresh_path
 
-#: Largest number of rows a stored lookup side may have to be broadcast.
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
-
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back."""
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def store_small(df: DataFrame, label: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-                ) -> tuple[DataFrame, bool]:
-    """Store ``df`` and tell whether its measured row count allows a broadcast.
-
-    The count reads only Parquet footers of the stored files.
-    """
-    stored = store(df, label)
-    return stored, stored.count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, condition, how: str,
-               small_enough: bool) -> DataFrame:
-    """Join with a broadcast of ``small`` when it was measured small enough,
-    otherwise a shuffle join that adaptive execution may still convert or
-    split for skew."""
-    right = F.broadcast(small) if small_enough else small
-    return big.join(right, condition, how)

@@ -16,8 +16,8 @@ from comptoir.functions.dates import tumbling
 from comptoir.functions.money import LINE_PRICE_TYPE as LINE_PRICE
 from comptoir.functions.money import UNITS_TYPE as UNITS
 from comptoir.functions.money import sales_amount, to_double
-from comptoir.operators.materialize import (DEFAULT_MAX_BROADCAST_ROWS, join_small, store,
-                                            store_small)
+from comptoir.operators.materialize import store
+from comptoir.operators.tables import distinct_estimate
 
 STATE_TOTAL = "Ventes_par_departement"
 
@@ -33,15 +33,13 @@ def _orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def sales_star(lines: DataFrame, orders: DataFrame, products: DataFrame,
-               broadcast_orders: bool = False, broadcast_products: bool = False) -> DataFrame:
+def sales_star(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines inner-joined to orders and products, with the line amount.
 
     Works for typed tables and for all-text files alike: ids, units and
     prices are converted with ``try_cast`` (a value that does not parse
     becomes NULL), so ``orderid`` compares as a number and ``productid`` as text.
-    The broadcast flags are for callers that measured a side to be small;
-    otherwise the planner and adaptive execution pick the join strategy.
+    The planner and adaptive execution pick the join strategy from sizes.
     """
     line = lines.select(
         F.col("orderlineid").try_cast("bigint").alias("orderlineid"),
@@ -51,33 +49,29 @@ def sales_star(lines: DataFrame, orders: DataFrame, products: DataFrame,
     )
     product = products.select(F.col("productid").cast("string").alias("productid"),
                               "productgroupname")
-    order = _orders(orders)
-    order = F.broadcast(order) if broadcast_orders else order
-    product = F.broadcast(product) if broadcast_products else product
-    return line.join(order, "orderid").join(product, "productid")
+    return line.join(_orders(orders), "orderid").join(product, "productid")
 
 
 def _revenue(amount: str = "amount"):
     return to_double(F.sum(amount))
 
 
-def state_sales_rows(joined: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-                     ) -> DataFrame:
+def state_sales_rows(joined: DataFrame) -> DataFrame:
     """Every joined line with the total sales of its state.
 
     Equivalent to ``sum(amount) OVER (PARTITION BY state)`` but without
     sending each state to a single task.  The joined rows are stored once as
     Parquet in the checkpoint folder (the join runs once and its lineage is
     cut); the totals are aggregated from them with map-side partial sums,
-    stored too, counted, and joined back null-safely (NULL states form one
-    group) with a broadcast only when the number of states is measured small.
+    stored too, and joined back null-safely (NULL states form one group).  The
+    planner knows the stored files' size and broadcasts them only if small.
     """
     rows = joined.select("orderlineid", "zipcode", "productgroupname", "state", "amount")
     rows = store(rows, "state-sales-rows")
     totals = rows.groupBy("state").agg(F.sum("amount").alias("state_total"))
     totals = totals.withColumnRenamed("state", "total_state")
-    totals, small = store_small(totals, "state-sales-totals", max_broadcast_rows)
-    out = join_small(rows, totals, rows.state.eqNullSafe(totals.total_state), "inner", small)
+    totals = store(totals, "state-sales-totals")
+    out = rows.join(totals, rows.state.eqNullSafe(totals.total_state))
     return out.select("orderlineid", "zipcode", "productgroupname", "state",
                       to_double(F.col("state_total")).alias(STATE_TOTAL))
 
@@ -97,17 +91,16 @@ def city_share_of_state(joined: DataFrame) -> DataFrame:
     """Each city's revenue beside its state's revenue and their ratio.
 
     The city revenues are aggregated once (map-side partial sums) and stored;
-    the state totals are summed from the stored city rows, stored and
-    counted, and joined back null-safely with a broadcast when measured
-    small, so no task ever holds all rows of a large state and the join of
+    the state totals are summed from the stored city rows, stored, and joined
+    back null-safely, so no task ever holds all rows of a large state and the join of
     the sales tables runs once.
     """
     cities = store(joined.groupBy("state", "city").agg(F.sum("amount").alias("city_dec")),
                    "city-revenue")
     states = (cities.groupBy("state").agg(F.sum("city_dec").alias("state_dec"))
               .withColumnRenamed("state", "total_state"))
-    states, small = store_small(states, "state-revenue")
-    both = join_small(cities, states, cities.state.eqNullSafe(states.total_state), "inner", small)
+    states = store(states, "state-revenue")
+    both = cities.join(states, cities.state.eqNullSafe(states.total_state))
     return both.select(
         "state", "city",
         to_double(F.col("city_dec")).alias("city_revenue"),
@@ -132,31 +125,31 @@ def revenue_by_campaign_period(joined: DataFrame, duration: str = "5 days") -> D
                     "lines", "revenue"))
 
 
-def distinct_products_by_state(joined: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Joined lines and an estimate of distinct products per state (HyperLogLog++)."""
+def distinct_products_by_state(joined: DataFrame) -> DataFrame:
+    """Joined lines and an estimate of distinct products per state (HyperLogLog)."""
     return joined.groupBy("state").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("productid", rsd).cast("bigint").alias("products"))
+        distinct_estimate("productid").alias("products"))
 
 
 def unmatched_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines the inner joins drop, with ``reason`` ``no_order`` or ``no_product``.
 
-    Each side is reduced to its distinct keys before the outer joins, so a
-    repeated order or product cannot multiply lines.
+    Semi and anti joins cannot multiply lines, however often an order or
+    product is repeated, and adaptive execution can split their hot keys.
     """
-    order_keys = (orders.select(F.col("orderid").try_cast("bigint").alias("orderid"))
-                  .distinct().withColumn("has_order", F.lit(True)))
-    product_keys = (products.select(F.col("productid").cast("string").alias("productid"))
-                    .distinct().withColumn("has_product", F.lit(True)))
+    order_keys = orders.select(F.col("orderid").try_cast("bigint").alias("orderid"))
+    product_keys = products.select(F.col("productid").cast("string").alias("productid"))
     line = lines.select(F.col("orderlineid").try_cast("bigint").alias("orderlineid"),
                         F.col("orderid").try_cast("bigint").alias("orderid"),
                         F.col("productid").cast("string").alias("productid"))
-    flagged = line.join(order_keys, "orderid", "left").join(product_keys, "productid", "left")
-    reason = (F.when(F.col("has_order").isNull(), F.lit("no_order"))
-              .when(F.col("has_product").isNull(), F.lit("no_product")))
-    return (flagged.select("orderlineid", "orderid", "productid", reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    columns = ("orderlineid", "orderid", "productid")
+    no_order = line.join(order_keys, "orderid", "left_anti").select(
+        *columns, F.lit("no_order").alias("reason"))
+    no_product = (line.join(order_keys, "orderid", "left_semi")
+                  .join(product_keys, "productid", "left_anti")
+                  .select(*columns, F.lit("no_product").alias("reason")))
+    return no_order.union(no_product)
 
 
 def header_line_check(orders: DataFrame, lines: DataFrame) -> DataFrame:

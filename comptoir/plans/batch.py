@@ -63,7 +63,8 @@ def retail_daily_batch(spark: SparkSession, invoices_folder: str, orders_path: s
     priced = invoices.price_lines(raw_invoices, as_of)
     features = products.string_features(prods)
     for plan in (priced, features):
-        plan.schema  # analysis errors surface here, before anything is written
+        # Every row is computed, so an unreadable file stops the batch before it writes.
+        plan.write.format("noop").mode("overwrite").save()
     rows = sales.state_sales_rows(sales.sales_star(lines, orders, prods))
     write_csv(rows, output, header=False, mode="overwrite")
     return rows
@@ -94,19 +95,27 @@ def comma_field_count(lines: DataFrame, output: str, overwrite: bool = False) ->
 
 def text_batch(spark: SparkSession, text_folder: str, grade_records: DataFrame,
                keyword_output: str, tuples_output: str, tuples_single_output: str,
-               overwrite: bool = False, keyword: str = text.KEYWORD) -> DataFrame:
+               overwrite: bool = False, keyword: str = text.KEYWORD,
+               profile_output: str | None = None) -> DataFrame:
     """The text batch: word counts over every line of every file in a folder.
 
+    Each line's upper case, length and keyword flag go to ``profile_output``,
+    by default the folder ``<keyword_output>-profile``.
+
     The (token, 1) occurrence table is persisted for its two consumers: the
     keyword occurrences, written to ``keyword_output``, and the word counts,
     stored and returned.  The grade records are exported as tuple text like
     ``grade_tuples_text_export``.  Existing outputs are an error unless
     ``overwrite`` is set, raised before anything is written.
     """
-    _refuse_existing(spark, [keyword_output, tuples_output, tuples_single_output], overwrite)
-    occurrences = text.cached(text.pairs_table(read_lines(spark, text_folder)))
+    profile_output = profile_output or f"{keyword_output.rstrip('/')}-profile"
+    _refuse_existing(spark, [keyword_output, tuples_output, tuples_single_output, profile_output],
+                     overwrite)
+    mode = "overwrite" if overwrite else "errorifexists"
+    lines = read_lines(spark, text_folder)
+    text.line_profile(lines).write.mode(mode).parquet(profile_output)
+    occurrences = text.cached(text.pairs_table(lines))
     try:
-        mode = "overwrite" if overwrite else "errorifexists"
         text.keyword_occurrences(occurrences, keyword).write.mode(mode).parquet(keyword_output)
         counts = store(text.word_counts(occurrences), "word-counts")
     finally:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.dates import calendar_features, day_of, timestamp_of
 from comptoir.operators import invoices
 from comptoir.operators.materialize import store
+from comptoir.operators.tables import row_count, union_all
 from comptoir.plans.sql_snippets import INVOICE_DAY, PRICED_INVOICES_CTE
 from comptoir.session import fresh_path
 from comptoir.tables import read_table
@@ -201,25 +202,26 @@ SELECT source_file, count(*) AS n_lines,
 FROM d GROUP BY source_file"""
 
 
-def invoice_parse_failures(spark: SparkSession, folder: str,
-                           quarantine: str | None = None) -> DataFrame:
-    """Lines whose quantity, price or date is missing or unparsable, with reasons.
+def quarantine_and_price(raw: DataFrame, quarantine: str, priced: str,
+                         as_of: Column | None = None) -> None:
+    """Write the lines that do not parse to ``quarantine``, and the others priced to ``priced``."""
+    failing, passing = invoices.split_parse_failures(raw)
+    failing.write.mode("errorifexists").parquet(quarantine)
+    invoices.price_lines(passing, as_of).write.mode("errorifexists").parquet(priced)
 
-    The failing lines are written to ``quarantine`` (a fresh folder under the
-    checkpoint folder by default) and returned as read back from there.
-    """
-    failing, _ = invoices.split_parse_failures(_raw(spark, folder))
-    target = quarantine or fresh_path(spark, "invoice-quarantine")
-    failing.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
 
+def invoice_parse_failures(spark: SparkSession, folder: str, quarantine: str | None = None,
+                           priced: str | None = None) -> DataFrame:
+    """Lines whose quantity, price or date is missing or unparsable, with reasons.
 
-def priced_passing_lines(spark: SparkSession, raw: DataFrame, quarantine: str,
-                         as_of: Column | None = None) -> DataFrame:
-    """Quarantine the failing lines to ``quarantine`` and price only the others."""
-    failing, passing = invoices.split_parse_failures(raw)
-    failing.write.mode("errorifexists").parquet(quarantine)
-    return invoices.price_lines(passing, as_of)
+    The failing lines are written to ``quarantine`` and returned as read back
+    from there; only the others are priced, into ``priced``.  Both are fresh
+    folders under the checkpoint folder by default.
+    """
+    quarantine = quarantine or fresh_path(spark, "invoice-quarantine")
+    quarantine_and_price(_raw(spark, folder), quarantine,
+                         priced or fresh_path(spark, "invoice-priced"))
+    return spark.read.parquet(quarantine)
 
 
 INVOICE_PARSE_FAILURES_SQL = """
@@ -308,3 +310,24 @@ def all_invoice_reports(spark: SparkSession, folder: str, output: str,
         report(priced).write.format(fmt).save(target)
         written[name] = spark.read.format(fmt).load(target)
     return written
+
+
+DAYS = ("2010-12-06", "2011-01-20", "2011-12-08")
+
+
+def invoice_row_count_union(spark: SparkSession, folder: str, days: tuple[str, ...] = DAYS
+                            ) -> DataFrame:
+    """Rows of the days' files appended into one table, beside the sum of their own counts."""
+    files = [_raw(spark, folder).where(F.col("source_file") == f"invoices/{day}.csv")
+             for day in days]
+    counts = union_all([row_count(union_all(files)).select(F.lit("all").alias("of"), "n_rows"),
+                        *(row_count(file).select(F.lit("file"), "n_rows") for file in files)])
+    total = counts.groupBy().pivot("of", ["all", "file"]).agg(F.sum("n_rows"))
+    return total.select(F.col("all").alias("union_rows"), F.col("file").alias("files_rows"),
+                        (F.col("all") == F.col("file")).alias("counts_agree"))
+
+
+INVOICE_ROW_COUNT_UNION_SQL = f"""
+SELECT count(*) AS union_rows, count(*) AS files_rows, true AS counts_agree
+FROM invoice_lines
+WHERE source_file IN ({", ".join(f"'invoices/{day}.csv'" for day in DAYS)})"""

@@ -29,19 +29,21 @@ RECOMMENDED_CONF = {
 
 
 def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20,
-                 broadcast_bytes: int = 64 << 20) -> dict[str, str]:
-    """Settings sized for a job reading ``input_bytes`` on a cluster.
-
-    Scan splits and shuffle partitions target ``partition_bytes`` each so that
-    a task's data fits comfortably in executor memory.  The shuffle starts
-    with one partition per ``partition_bytes`` of input, an upper bound that
-    adaptive execution coalesces down from measured sizes.  Joins broadcast a
-    side only when its measured size is under ``broadcast_bytes``.
+                 broadcast_bytes: int = 64 << 20, shuffled_share: float = 0.1) -> dict[str, str]:
+    """Settings sized for a batch job reading ``input_bytes`` on a cluster.
+
+    Scan splits are ``partition_bytes``, larger once the input would need more
+    than 50,000 of them.  Shuffles get one partition per ``partition_bytes`` of
+    the share of the input that is shuffled, 200 to 10,000 of them: each map
+    task writes a block for each, and at 100 TB that makes half a billion.
+    Joins broadcast a side only when its measured size is under
+    ``broadcast_bytes``.  For streams see ``streaming_conf``.
     """
-    shuffle_partitions = max(200, input_bytes // partition_bytes)
+    split_bytes = max(partition_bytes, input_bytes // 50_000)
+    shuffle_partitions = min(10_000, max(200, int(input_bytes * shuffled_share) // partition_bytes))
     return {
         **RECOMMENDED_CONF,
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
@@ -51,6 +53,15 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20,
     }
 
 
+def streaming_conf(partitions: int = 200) -> dict[str, str]:
+    """Settings for a streaming job.
+
+    Every shuffle partition keeps its own state store for the life of the
+    stream, whatever a batch holds, so there are few of them.
+    """
+    return {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(partitions)}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
     builder = (

@@ -6,7 +6,9 @@ renames, copies of whole folders); no rows pass through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from fnmatch import fnmatchcase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,16 +61,18 @@ def list_status(spark: SparkSession, folder: str) -> list[tuple[str, int, bool]]
             for s in fs.listStatus(p)]
 
 
+def plain_path(path: Column) -> Column:
+    """A file's real name from the encoded path that Spark reports (``%20`` for a space)."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def data_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """One row per data file directly inside ``folder``: ``name`` and ``length``.
 
-    Uses the ``binaryFile`` source without its ``content`` column, so no file
-    is opened; subfolders are not entered and names starting with ``_`` or
-    ``.`` are left out, as for every Spark file source.
+    Only the listing is read.  Empty files count; subfolders are not entered,
+    and names starting with ``_`` or ``.`` are left out, as for every Spark
+    file source.
     """
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    listing = reader.load(folder).select("path", "length")
-    return listing.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"),
-                          F.col("length").cast("bigint").alias("length"))
+    found = [(name, size) for name, size, is_folder in list_status(spark, folder)
+             if not is_folder and name[0] not in "_." and fnmatchcase(name, glob or "*")]
+    return spark.createDataFrame(found, "name string, length bigint")

@@ -4,15 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Inline tables travel inside the query plan, so they must stay small.
-MAX_INLINE_ROWS = 10_000
-
 
 def inline_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A table from in-memory rows, for small lookup tables such as code lists.
 
     Larger data belongs in files: the rows are shipped with the plan.
     """
-    if len(rows) > MAX_INLINE_ROWS:
-        raise ValueError(f"{len(rows)} rows is too many for an inline table; store it as a file")
     return spark.createDataFrame(rows, schema)

@@ -9,30 +9,24 @@ from pyspark.sql.types import StructType
 
 from comptoir.functions.money import to_double
 from comptoir.operators import sales
-from comptoir.operators.materialize import DEFAULT_MAX_BROADCAST_ROWS
 from comptoir.streaming.common import read_update_log, start_update_log
 
 
 def start_state_sales(spark: SparkSession, landing: str, line_schema: StructType,
                       orders: DataFrame, products: DataFrame, output: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
-                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                       **trigger) -> StreamingQuery:
     """Running joined lines and sales per state.
 
     Each micro-batch of arriving order lines is inner-joined to the stored
     ``orders`` and ``products`` (stream-static joins, read again every batch,
     so they may change between batches) and folded into per-state totals.
-    The stored tables are counted once at start: a side at most
-    ``max_broadcast_rows`` rows is broadcast, so micro-batches join without
-    shuffling the arriving lines; a larger side is joined with a shuffle.
+    Each batch is planned anew, from the stored tables' size at that time.
     """
     reader = spark.readStream.schema(line_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    joined = sales.sales_star(reader.parquet(landing), orders, products,
-                              broadcast_orders=orders.count() <= max_broadcast_rows,
-                              broadcast_products=products.count() <= max_broadcast_rows)
+    joined = sales.sales_star(reader.parquet(landing), orders, products)
     totals = joined.groupBy("state").agg(F.count(F.lit(1)).alias("lines"),
                                          F.sum("amount").alias("revenue_dec"))
     return start_update_log(totals, output, checkpoint, **trigger)

@@ -41,6 +41,18 @@ def odd() -> str:
     return path
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins shuffle both sides, as they do for large tables."""
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name, value in saved.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="comptoir-test-")

@@ -200,11 +200,12 @@ def test_sales_join_edges_and_state_totals(spark):
     assert cities == {("NY", "A"): 3.0, (None, "B"): 4.0, ("TX", "C"): None}
 
 
-def test_state_totals_without_broadcast_give_the_same_rows(spark):
+def test_state_totals_without_broadcast_give_the_same_rows(spark, request):
     lines, orders, products = _sales_inputs(spark)
     joined = sales.sales_star(lines, orders, products)
     a = sorted(map(tuple, sales.state_sales_rows(joined).collect()), key=repr)
-    b = sorted(map(tuple, sales.state_sales_rows(joined, max_broadcast_rows=0).collect()), key=repr)
+    request.getfixturevalue("no_broadcast")
+    b = sorted(map(tuple, sales.state_sales_rows(joined).collect()), key=repr)
     assert a == b
 
 
@@ -231,23 +232,22 @@ def test_parse_failure_reasons(spark):
 
 
 def test_inline_lookup_table_and_row_count(spark):
-    import pytest
     from comptoir.operators.tables import row_count, union_all
-    from comptoir.sources.inline import MAX_INLINE_ROWS, inline_table
+    from comptoir.sources.inline import inline_table
     states = inline_table(spark, [("AK", "Alaska"), ("IL", "Illinois"), ("KY", "Kentucky")],
                           "code string, name string")
     assert row_count(states).first().n_rows == 3
     both = union_all([states, states.select("name", "code")])
     assert row_count(both).first().n_rows == 6
     assert ("Alaska", "AK") in [tuple(r) for r in both.collect()]
-    with pytest.raises(ValueError):
-        inline_table(spark, [("x", "y")] * (MAX_INLINE_ROWS + 1), "code string, name string")
+    assert inline_table(spark, [("x", "y")] * 10_001, "code string, name string").count() == 10_001
 
 
 def test_cluster_settings_scale_with_input():
     from comptoir.session import cluster_conf
     conf = cluster_conf(100 * 2**40)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    maps = 100 * 2**40 / int(conf["spark.sql.files.maxPartitionBytes"])
+    assert maps * int(conf["spark.sql.shuffle.partitions"]) <= 1e9
     assert conf["spark.sql.adaptive.enabled"] == "true"
     assert int(cluster_conf(10 << 20)["spark.sql.shuffle.partitions"]) == 200
 
@@ -266,7 +266,7 @@ def test_load_date_label_and_nested_records(spark):
     assert row.n._2.age == 21 and row.n._2.prenom == "Maëlle"
 
 
-def test_state_totals_under_a_hot_state(spark):
+def test_state_totals_under_a_hot_state(spark, request):
     from pyspark.sql import Window
     rows = spark.range(0, 60_000, numPartitions=8).select(
         F.col("id").alias("orderlineid"),
@@ -286,8 +286,10 @@ def test_state_totals_under_a_hot_state(spark):
     spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     try:
-        for limit in (200_000, 0):
-            got = sales.state_sales_rows(rows, max_broadcast_rows=limit).select(
+        for fixture in (None, "no_broadcast"):
+            if fixture:
+                request.getfixturevalue(fixture)
+            got = sales.state_sales_rows(rows).select(
                 "orderlineid", "state", "Ventes_par_departement")
             assert sorted(map(tuple, got.collect()), key=repr) == want
     finally:
@@ -302,3 +304,41 @@ def test_line_amount_check_reasons(spark):
         "orderlineid long, orderid long, unitprice double, numunits int, totalprice double")
     got = {r.orderlineid: (r.reason, r.expected) for r in sales.line_amount_check(lines).collect()}
     assert got == {3: ("mismatch", 5.0), 4: ("missing", None), 5: ("non_positive", 5.0)}
+
+
+def test_tokens_of_a_line_with_very_many_spaces(spark):
+    import time
+    line = spark.createDataFrame([("a" + " " * 100_000 + "b  ",)], "value string")
+    started = time.monotonic()
+    tokens = line.select(text.split_tokens(F.col("value")).alias("t")).first().t
+    assert len(tokens) == 100_001 and tokens[-1] == "b"
+    assert time.monotonic() - started < 10
+
+
+def test_distinct_estimates_of_small_groups(spark):
+    from comptoir.operators.tables import distinct_estimate
+    values = spark.range(20_000).select((F.col("id") % 2000).alias("g"), F.when(
+        F.col("id") >= 2000, F.concat(F.lit("v"), "id")).otherwise("").alias("v"))
+    nulls = spark.createDataFrame([(-1, None)], "g long, v string")
+    found = {x.g: x.n for x in values.union(nulls).groupBy("g").agg(
+        distinct_estimate("v").alias("n")).collect()}
+    assert found.pop(-1) == 0 and len(found) == 2000 and set(found.values()) == {10}
+
+
+def test_unmatched_lines_split_hot_keys(spark, no_broadcast):
+    keys = {"skewedPartitionThresholdInBytes": "2k", "skewedPartitionFactor": "1.5"}
+    for key, value in keys.items():
+        spark.conf.set(f"spark.sql.adaptive.skewJoin.{key}", value)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    try:
+        lines = spark.range(0, 60_000, 1, 8).select(
+            F.col("id").alias("orderlineid"), F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id"))
+            .alias("orderid"), F.lit("7").alias("productid"))
+        found = sales.unmatched_lines(lines, spark.range(1, 5).withColumnRenamed("id", "orderid"),
+                                      spark.createDataFrame([("8",)], "productid string"))
+        assert len(found.collect()) == 60_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in keys:
+            spark.conf.unset(f"spark.sql.adaptive.skewJoin.{key}")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")

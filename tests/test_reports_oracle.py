@@ -83,7 +83,8 @@ def test_quarantine_and_pricing_cover_every_line(spark, odd, workdir):
     from comptoir.tables import read_table
     raw = read_table(spark, odd, "invoice_lines")
     quarantine = f"{workdir}/quarantine"
-    priced = invoices.priced_passing_lines(spark, raw, quarantine)
+    invoices.quarantine_and_price(raw, quarantine, f"{workdir}/priced")
+    priced = spark.read.parquet(f"{workdir}/priced")
     failing = spark.read.parquet(quarantine)
     assert priced.count() + failing.count() == raw.count()
     assert failing.filter("size(reasons) = 0").count() == 0
