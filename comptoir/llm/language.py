@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.words import blocks, mix
+from comptoir.llm.words import blocks, mix, text_bytes
 
 FEATURES = 1 << 16
 ORDERS = (1, 2, 3)
@@ -75,8 +75,21 @@ class LanguageModel:
         return power / power.sum(axis=-1, keepdims=True)
 
 
-def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int,
-         rate: float, l1: float, l2: float, epochs: int) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class _Vectors:
+    """Sparse feature vectors in two flat arrays."""
+
+    features: np.ndarray
+    values: np.ndarray
+    ends: np.ndarray
+
+    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self.ends[row], self.ends[row + 1])
+        return self.features[own], self.values[own]
+
+
+def _fit(rows: _Vectors, chosen: np.ndarray, labels: np.ndarray, classes: int, rate: float,
+         l1: float, l2: float, epochs: int) -> tuple[np.ndarray, np.ndarray]:
     """Weights and bias by follow-the-regularised-leader; the last feature is the bias."""
     z = np.zeros((FEATURES + 1, classes))
     seen = np.zeros_like(z)
@@ -87,8 +100,9 @@ def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes:
 
     order = np.random.default_rng(1)
     for _ in range(epochs):
-        for k in order.permutation(len(rows)):
+        for k in order.permutation(chosen):
             at, values = rows[k]
+            at, values = np.append(at, FEATURES), np.append(values, 1.0)
             own = weights(at)
             logits = values @ own
             error = np.exp(logits - logits.max())
@@ -146,23 +160,25 @@ def train(labelled: DataFrame, sample: int = 8000, rate: float = 0.3, l1: float
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < F.lit(
         min(1 << 30, int(sample / max(total, 1) * (1 << 30))))
     rows = labelled.where(F.coalesce(chosen, F.lit(True))).mapInArrow(
-        describe, "doc_id long, lang string, features binary, counts binary").collect()
-    rows.sort(key=lambda x: (x.doc_id is None, x.doc_id or 0))
-    languages = sorted({row.lang for row in rows})
+        describe, "doc_id long, lang string, features binary, counts binary").toArrow().sort_by(
+        [("doc_id", "ascending"), ("lang", "ascending")])
+    languages = sorted(rows["lang"].unique().to_pylist())
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
-    vectors, labels = [], np.array([languages.index(row.lang) for row in rows])
-    for row in rows:
-        at, counts = np.frombuffer(row.features, np.int32), np.frombuffer(row.counts, np.int32)
-        values = counts * rarity[at] * _SCALE / max(1, counts.sum())
-        vectors.append((np.r_[at, FEATURES], np.r_[values, 1.0]))
-    kept = np.arange(len(rows)) % 5 == 0 if len(rows) >= 50 else np.zeros(len(rows), dtype=bool)
-    weights, bias = _fit([v for v, k in zip(vectors, kept) if not k], labels[~kept],
-                         len(languages), rate, l1, l2, epochs)
+    labels = np.array([languages.index(x) for x in rows["lang"].to_pylist()])
+    features, ends = text_bytes(rows["features"])
+    counts, ends = text_bytes(rows["counts"])[0].view(np.int32), ends // 4
+    features = features.view(np.int32)
+    sizes = np.diff(np.r_[0, np.cumsum(counts)][ends])
+    values = counts * rarity[features] * _SCALE / np.repeat(np.maximum(sizes, 1), np.diff(ends))
+    vectors = _Vectors(features, values, ends)
+    kept = np.arange(len(labels)) % 5 == 0 if len(labels) >= 50 else np.zeros(len(labels), bool)
+    weights, bias = _fit(vectors, np.flatnonzero(~kept), labels, len(languages), rate, l1, l2,
+                         epochs)
     model = LanguageModel(languages, weights * rarity[:, None] * _SCALE, bias, 1.0)
     if kept.any():
-        logits = np.stack([v[:-1] @ weights[at[:-1]] + bias
-                           for (at, v), k in zip(vectors, kept) if k])
+        logits = np.stack([values @ weights[at] + bias
+                           for at, values in (vectors[k] for k in np.flatnonzero(kept))])
         truth = labels[kept]
 
         def loss(temperature: float) -> float:

@@ -145,6 +145,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
 
     described = store(docs.mapInArrow(describe, "doc_id long, size long, digest binary, "
                                       "tokens binary, likeness long, leading array<long>"), "sets")
+    sketch.discard()
     nodes = store(described.where("digest IS NOT NULL").groupBy("digest")
                   .agg(F.min("doc_id").alias("node")), "nodes")
     open_ = described.where("tokens IS NOT NULL").join(

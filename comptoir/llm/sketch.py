@@ -76,6 +76,10 @@ class Sketch:
             least = reached if least is None else np.minimum(least, reached)
         return least
 
+    def discard(self) -> None:
+        """Free the memory of the sketch once no job needs it."""
+        self.planes.destroy()
+
 
 def merged_sketch(df: DataFrame, hashes: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]],
                   bits: int, depth: int, thresholds: tuple[int, ...]) -> Sketch:
