@@ -51,7 +51,8 @@ def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 3,
         sizes = np.zeros(shards)
         for shard, count in placed.groupBy("shard").count().collect():
             sizes[shard] = count
-        votes = (links.where("b < a" if turn % 2 == 0 else "b > a").join(placed.withColumnRenamed("node", "b"), "b")
+        votes = (links.where("b < a" if turn % 2 == 0 else "b > a")
+                 .join(placed.withColumnRenamed("node", "b"), "b")
                  .groupBy("a", "shard").agg(F.count("*").alias("votes")))
         choice = votes.groupBy("a").agg(F.max(F.struct("votes", (-F.col("shard")).alias("to")))
                                         .alias("best")).select(
