@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, tables folder) and returns a DataFrame.
 ``run`` writes each result to the shared folder of the session and reads it
-back, so that no stage depends on executors that have gone meanwhile.
+back, so that no stage depends on executors that have gone meanwhile.  Rows
+without a ``doc_id`` cannot be matched to any decision and are left out.
 """
 
 from __future__ import annotations
