@@ -31,3 +31,17 @@ GRADE_TUPLES_TEXT_EXPORT_SQL = """
 SELECT '(' || coalesce(name, 'null') || ',' || coalesce(subject, 'null') || ','
        || coalesce(CAST(grade AS VARCHAR), 'null') || ')' AS value
 FROM grade_records"""
+
+
+def subject_grade_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Pupils of each subject ranked by their mean grade."""
+    return grades.subject_ranking(read_table(spark, folder, "grade_records"))
+
+
+SUBJECT_GRADE_RANKING_SQL = """
+WITH pupils AS (
+  SELECT lower(trim(subject, ' ')) AS subject, lower(trim(name, ' ')) AS name,
+         count(*) AS grades, avg(grade) AS mean_grade
+  FROM grade_records
+  WHERE trim(subject, ' ') <> '' AND trim(name, ' ') <> '' AND grade IS NOT NULL GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY subject ORDER BY mean_grade DESC) AS rank FROM pupils"""

@@ -2,7 +2,8 @@
 
 import pytest
 
-from comptoir.plans import grades, invoices, orders, products, rolls, sales, text
+from comptoir.plans import (archive, customers, grades, invoices, orders, products, rolls, sales,
+                            text)
 from tests.oracle import assert_same
 
 CASES = [
@@ -55,6 +56,14 @@ CASES = [
     (products.product_features_orc, products.PRODUCT_STRING_FEATURES_SQL),
     (grades.empty_input_check, grades.EMPTY_INPUT_CHECK_SQL),
     (grades.grade_tuples_text_export, grades.GRADE_TUPLES_TEXT_EXPORT_SQL),
+    (grades.subject_grade_ranking, grades.SUBJECT_GRADE_RANKING_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
+    (archive.invoice_archive_load, archive.INVOICE_ARCHIVE_LOAD_SQL),
+    (archive.cancelled_purchases, archive.CANCELLED_PURCHASES_SQL),
+    (archive.order_line_facts_load, archive.ORDER_LINE_FACTS_SQL),
+    (customers.frequently_bought_together, customers.FREQUENTLY_BOUGHT_TOGETHER_SQL),
+    (customers.product_suggestions, customers.PRODUCT_SUGGESTIONS_SQL),
+    (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
 ]
 
 
