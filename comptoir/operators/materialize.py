@@ -8,13 +8,40 @@ rows exactly once, and gives the planner real file sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.session import fresh_path
+from comptoir.sources import files
+
+_open_job: ContextVar[list[str] | None] = ContextVar("open_job", default=None)
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``store`` writes inside this block when it ends.
+
+    For jobs that write their whole result elsewhere; nothing that reads the
+    stored tables may be used afterwards.
+    """
+    paths: list[str] = []
+    token = _open_job.set(paths)
+    try:
+        yield
+    finally:
+        _open_job.reset(token)
+        for path in paths:
+            files.delete(spark, path)
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back."""
     path = fresh_path(df.sparkSession, label)
+    stored = _open_job.get()
+    if stored is not None:
+        stored.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

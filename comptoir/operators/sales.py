@@ -62,12 +62,19 @@ def state_sales_rows(joined: DataFrame) -> DataFrame:
     Equivalent to ``sum(amount) OVER (PARTITION BY state)`` but without
     sending each state to a single task.  The joined rows are stored once as
     Parquet in the checkpoint folder (the join runs once and its lineage is
-    cut); the totals are aggregated from them with map-side partial sums,
-    stored too, and joined back null-safely (NULL states form one group).  The
-    planner knows the stored files' size and broadcasts them only if small.
+    cut) for ``with_state_totals``.
     """
     rows = joined.select("orderlineid", "zipcode", "productgroupname", "state", "amount")
-    rows = store(rows, "state-sales-rows")
+    return with_state_totals(store(rows, "state-sales-rows"))
+
+
+def with_state_totals(rows: DataFrame) -> DataFrame:
+    """The same over joined rows that are stored already.
+
+    The totals are aggregated with map-side partial sums, stored too, and
+    joined back null-safely (NULL states form one group).  The planner knows
+    the stored files' size and broadcasts them only if small.
+    """
     totals = rows.groupBy("state").agg(F.sum("amount").alias("state_total"))
     totals = totals.withColumnRenamed("state", "total_state")
     totals = store(totals, "state-sales-totals")

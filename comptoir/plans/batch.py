@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from comptoir.operators import grades, invoices, products, sales, text
-from comptoir.operators.materialize import store
+from comptoir.operators.materialize import intermediates_removed, store
 from comptoir.sinks.files import (write_csv, write_csv_single_file, write_text,
                                   write_text_single_file)
 from comptoir.sources import files
-from comptoir.sources.delimited import read_invoice_folder, read_orders_tsv, read_tsv_text
+from comptoir.sources.delimited import (read_delimited, read_invoice_folder, read_orders_tsv,
+                                        read_tsv_text)
 from comptoir.sources.text import read_lines
 
 SALES_HEADER = ["orderlineid", "zipcode", "productgroupname", "state", sales.STATE_TOTAL]
@@ -41,15 +42,23 @@ def regional_sales_report(spark: SparkSession, orders_path: str, lines_path: str
 
     By default the rows go to headerless CSV part files; ``single_file``
     writes exactly one CSV file with a header instead.  Earlier output in
-    ``output`` is replaced.  Returns the written rows.
+    ``output`` is replaced.  Returns the rows as read back.
     """
-    orders, lines, prods = read_sales_inputs(spark, orders_path, lines_path, products_path)
-    rows = sales.state_sales_rows(sales.sales_star(lines, orders, prods))
-    if single_file:
-        write_csv_single_file(rows, output, header=True)
-    else:
-        write_csv(rows, output, header=False)
-    return rows
+    return _write_state_sales(
+        spark, *read_sales_inputs(spark, orders_path, lines_path, products_path), output,
+        single_file)
+
+
+def _write_state_sales(spark: SparkSession, orders: DataFrame, lines: DataFrame,
+                       prods: DataFrame, output: str, single_file: bool = False) -> DataFrame:
+    with intermediates_removed(spark):
+        rows = sales.state_sales_rows(sales.sales_star(lines, orders, prods))
+        schema = rows.schema
+        if single_file:
+            write_csv_single_file(rows, output, header=True)
+        else:
+            write_csv(rows, output, header=False)
+    return read_delimited(spark, output, schema=schema, header=single_file, multiLine=True)
 
 
 def retail_daily_batch(spark: SparkSession, invoices_folder: str, orders_path: str,
@@ -65,9 +74,7 @@ def retail_daily_batch(spark: SparkSession, invoices_folder: str, orders_path: s
     for plan in (priced, features):
         # Every row is computed, so an unreadable file stops the batch before it writes.
         plan.write.format("noop").mode("overwrite").save()
-    rows = sales.state_sales_rows(sales.sales_star(lines, orders, prods))
-    write_csv(rows, output, header=False, mode="overwrite")
-    return rows
+    return _write_state_sales(spark, orders, lines, prods, output)
 
 
 def grade_tuples_text_export(grade_records: DataFrame, parts_output: str, single_output: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.dates import calendar_features, day_of, timestamp_of
 from comptoir.operators import invoices
-from comptoir.operators.materialize import store
+from comptoir.operators.materialize import intermediates_removed, store
 from comptoir.operators.tables import row_count, union_all
 from comptoir.plans.sql_snippets import INVOICE_DAY, PRICED_INVOICES_CTE
 from comptoir.session import fresh_path
@@ -301,14 +301,15 @@ def all_invoice_reports(spark: SparkSession, folder: str, output: str,
     report aggregates them.  Each report goes to ``<output>/<name>`` (an
     existing folder is an error) and is returned as read back.
     """
-    priced = store(invoices.with_amounts(_raw(spark, folder)).select(
-        "source_file", "InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID",
-        "Country", "amount", "reduction", "net"), "priced-invoices")
     written = {}
-    for name, report in PRICED_REPORTS.items():
-        target = f"{output.rstrip('/')}/{name}"
-        report(priced).write.format(fmt).save(target)
-        written[name] = spark.read.format(fmt).load(target)
+    with intermediates_removed(spark):
+        priced = store(invoices.with_amounts(_raw(spark, folder)).select(
+            "source_file", "InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID",
+            "Country", "amount", "reduction", "net"), "priced-invoices")
+        for name, report in PRICED_REPORTS.items():
+            target = f"{output.rstrip('/')}/{name}"
+            report(priced).write.format(fmt).save(target)
+            written[name] = spark.read.format(fmt).load(target)
     return written
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.operators import sales
-from comptoir.operators.materialize import store
+from comptoir.operators.materialize import intermediates_removed, store
 from comptoir.plans.sql_snippets import SALES_STAR_CTE
 from comptoir.tables import read_table
 
@@ -150,7 +150,7 @@ JOINED_REPORTS = {
     "product_group_state_sales": sales.revenue_by_state_and_group,
     "campaign_revenue_5day": sales.revenue_by_campaign_period,
     "approx_distinct_products_by_state": sales.distinct_products_by_state,
-    "state_sales": sales.state_sales_rows,
+    "state_sales": sales.with_state_totals,
     "city_share_of_state": sales.city_share_of_state,
 }
 
@@ -164,12 +164,13 @@ def all_sales_reports(spark: SparkSession, folder: str, output: str,
     once per report.  Each report goes to ``<output>/<name>`` (an existing
     folder is an error) and is returned as read back.
     """
-    joined = store(joined_sales(spark, folder).select(
-        "orderlineid", "productid", "state", "city", "zipcode", "campaignid", "orderdate",
-        "productgroupname", "amount"), "joined-sales")
     written = {}
-    for name, report in JOINED_REPORTS.items():
-        target = f"{output.rstrip('/')}/{name}"
-        report(joined).write.format(fmt).save(target)
-        written[name] = spark.read.format(fmt).load(target)
+    with intermediates_removed(spark):
+        joined = store(joined_sales(spark, folder).select(
+            "orderlineid", "productid", "state", "city", "zipcode", "campaignid", "orderdate",
+            "productgroupname", "amount"), "joined-sales")
+        for name, report in JOINED_REPORTS.items():
+            target = f"{output.rstrip('/')}/{name}"
+            report(joined).write.format(fmt).save(target)
+            written[name] = spark.read.format(fmt).load(target)
     return written

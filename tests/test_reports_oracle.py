@@ -4,6 +4,8 @@ import pytest
 
 from comptoir.plans import (archive, customers, grades, invoices, orders, products, rolls, sales,
                             text)
+from comptoir.session import scratch_root
+from comptoir.sources.files import list_status
 from tests.oracle import assert_same
 
 CASES = [
@@ -100,6 +102,14 @@ def test_quarantine_and_pricing_cover_every_line(spark, odd, workdir):
     assert priced.filter("total_amount IS NULL").count() == 0
 
 
+def test_report_jobs_leave_no_intermediates(spark, odd, workdir):
+    root = scratch_root(spark)
+    before = {name for name, _, _ in list_status(spark, root)}
+    sales.all_sales_reports(spark, odd, f"{workdir}/sales")
+    invoices.all_invoice_reports(spark, odd, f"{workdir}/invoices")
+    assert {name for name, _, _ in list_status(spark, root)} == before
+
+
 def test_all_sales_reports_from_one_join(spark, odd, workdir):
     written = sales.all_sales_reports(spark, odd, f"{workdir}/reports")
     statements = {"city_revenue": sales.CITY_REVENUE_SQL,
