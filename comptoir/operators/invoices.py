@@ -164,7 +164,7 @@ def duplicate_contents(raw: DataFrame) -> DataFrame:
     with the number of copies and of distinct files holding them."""
     return (raw.groupBy(*CONTENT_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.countDistinct("source_file").alias("files"))
+                 F.size(F.collect_set("source_file")).cast("bigint").alias("files"))
             .filter(F.col("copies") >= 2))
 
 
