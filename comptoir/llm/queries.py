@@ -41,7 +41,7 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without runs of lines that occur earlier."""
+    """Documents without runs of lines, and long single lines, that occur earlier."""
     return lines.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 

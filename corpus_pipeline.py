@@ -26,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, and documents of which nothing is left."""
+    """Delete runs of lines and long lines that occur earlier, and documents left empty."""
     cut = lines.remove_repeated_lines(docs).where(
         (F.col("n_removed") == 0) | (F.trim("text", F.lit(" \t\n\r")) != ""))
     if "n_chars" in docs.columns:

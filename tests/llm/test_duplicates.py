@@ -68,6 +68,18 @@ def test_lines(spark, size):
     assert {x.doc_id: (x.text, x.n_removed) for x in found.collect()} == lines_by_hand(rows, size)
 
 
+def test_single_long_lines(spark):
+    """A repeated line of 20 words goes wherever it stands; one of 19 stays."""
+    long, short = (" ".join(f"w{k}" for k in range(n)) for n in (20, 19))
+    unspaced = "".join(chr(0x4E00 + k) for k in range(20))
+    rows = [(1, f"a\n{long}\nb\n{short}\nc\n{unspaced}"), (2, f"d\n{long}\n \ne\n{short}\nf"),
+            (3, long), (4, short), (5, f"{long}\ng\n{long}"), (6, f"h\n{unspaced}"), (7, unspaced[1:])]
+    found = {x.doc_id: (x.text, x.n_removed) for x in
+             remove_repeated_lines(frame(spark, rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: (f"d\n \ne\n{short}\nf", 1), 3: ("", 1), 4: (short, 0),
+                     5: ("g", 2), 6: ("h", 1), 7: (unspaced[1:], 0)}
+
+
 def test_lines_without_id_stay(spark):
     found = remove_repeated_lines(frame(spark, [(1, "a\nb"), (None, "a\nb"), (1, "a\nb")]))
     assert {x.text for x in found.collect()} == {"a\nb"}
