@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from comptoir.operators.materialize import store
 
-_WINDOW = ("doc_id", "start", "n_words")
+#: Documents of one id and different texts are told apart by ``version``.
+_DOCUMENT = ("doc_id", "version")
+_WINDOW = (*_DOCUMENT, "start", "n_words")
 
 
 def _words(text: Column) -> Column:
@@ -70,9 +72,11 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, shingle: int =
     A pair exactly at 80 % lies within 16 bits about 99 times in 100, copies
     always.  Items and documents of fewer than ``shingle`` words, nulls and
     empty texts match nothing; rows without an id are left out.  Rows that
-    repeat an id count as one document or item.  Other columns are ignored.
+    repeat an id count as one item, or as one document: each of its different
+    texts is searched once.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
+                       F.xxhash64(text_column).alias("version"),
                        _words(F.col(text_column)).alias("words")).where("doc_id IS NOT NULL")
     items = store(benchmark.select(F.col(item_column).alias("item_id"),
                                    _words(F.col(item_text_column)).alias("words"))
@@ -81,17 +85,18 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, shingle: int =
                           F.posexplode(_shingles(F.col("words"), shingle)).alias("place", "shingle")),
                   "items")
     anchors = store(items.select("shingle", "place", "length").distinct(), "anchors")
-    found = (docs.select("doc_id", F.size("words").alias("size"),
+    found = (docs.select(*_DOCUMENT, F.size("words").alias("size"),
                          F.posexplode(_shingles(F.col("words"), shingle)).alias("at", "shingle"))
              .join(anchors, "shingle"))
     begin = F.greatest(F.col("at") - F.col("place"), F.lit(0))
     end = F.least(F.col("at") - F.col("place") + F.col("length"), F.col("size"))
-    spans = store(found.select("doc_id", begin.alias("start"), (end - begin).alias("n_words"))
-                  .distinct().groupBy("doc_id")
+    spans = store(found.select(*_DOCUMENT, begin.alias("start"), (end - begin).alias("n_words"))
+                  .distinct().groupBy(*_DOCUMENT)
                   .agg(F.collect_list(F.struct("start", "n_words")).alias("spans")), "spans")
     windows = store(
-        docs.join(spans, "doc_id").select("doc_id", "words", F.explode("spans").alias("span"))
-        .select("doc_id", "span.*", F.explode(_shingles(
+        docs.join(spans, [*_DOCUMENT]).dropDuplicates([*_DOCUMENT])
+        .select(*_DOCUMENT, "words", F.explode("spans").alias("span"))
+        .select(*_DOCUMENT, "span.*", F.explode(_shingles(
             F.slice("words", F.col("span.start") + 1, F.col("span.n_words")), shingle))
             .alias("shingle"))
         .groupBy(*_WINDOW, "shingle").agg(F.count("*").alias("weight")), "windows")

@@ -54,6 +54,15 @@ def test_contamination_finds_copies_and_near_copies(spark):
     assert all(x.start == 30 and x.n_words == len(items[x.item_id]) for x in found)
 
 
+def test_contamination_of_repeated_ids(spark):
+    """A doubled row is one document; of different texts with one id, each is searched."""
+    item, other = (" ".join(f"{x}{k}" for k in range(30)) for x in "ab")
+    rows = [(1, f"x {item} y")] * 2 + [(2, other), (2, f"x y {item}"), (2, other), (3, other)]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = contamination.contaminated_passages(frame(spark, rows), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 1, 30, 1.0), (2, 7, 2, 30, 1.0)]
+
+
 def test_language(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     aside = queries.held_out(docs["doc_id"])
