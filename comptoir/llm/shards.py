@@ -1,78 +1,18 @@
-"""Shards of equal size that keep linked documents together.
+"""Shards of equal size that keep equal texts together.
 
-Balanced label propagation: documents start in shards by hash.  In each round
-a join shows every document the shards of its neighbours, and it asks to move
-where most of them are.  Moves are granted under quotas, so that no shard
-outgrows its share by more than the slack.  A last pass evens the counts out
-exactly.  It cuts the documents, sorted by shard and text, into equal parts, and
-so separates at most as many groups as there are cuts.
+Documents are put in the order of their texts' digests, so that equal texts are
+neighbours, and the order is cut into equal parts.  A cut separates one group of
+equal texts at most, whatever the sizes of the groups.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.operators.materialize import store
 
 
-def text_links(docs: DataFrame) -> DataFrame:
-    """Link every document to the one with the smallest id among those of equal ``digest``."""
-    heads = store(docs.groupBy("digest").agg(F.min("doc_id").alias("head"), F.count("*").alias("n"))
-                  .where("n > 1").select("digest", "head"), "heads")
-    return docs.join(heads, "digest").where("doc_id <> head").select(
-        F.col("doc_id").alias("a"), F.col("head").alias("b"))
-
-
-def _granted(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Share of the wanted moves between shards that leaves every shard within its room.
-
-    As many documents may enter a shard as leave it, and more if it has room.
-    """
-    moves = np.minimum(wanted, wanted.T).astype(float)
-    rest = wanted - moves
-    moves += rest * np.minimum(1, np.maximum(room, 0) / np.maximum(rest.sum(axis=0), 1))
-    return moves / np.maximum(wanted, 1)
-
-
-def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 3,
-              slack: float = 0.5) -> DataFrame:
-    """Shard of each node (``node``, ``shard``), balanced up to about ``slack``.
-
-    ``nodes`` has a ``node`` column; ``links`` has ``a`` and ``b``.  Nodes follow
-    their smaller neighbours in the first round, the larger ones in the second,
-    and so on, so that two linked nodes don't swap places for ever.
-    """
-    links = store(links.union(links.select("b", "a")).where("a <> b"), "links")
-    placed = store(nodes.select("node", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
-                                .alias("shard")), "shards")
-    for turn in range(rounds):
-        sizes = np.zeros(shards)
-        for shard, count in placed.groupBy("shard").count().collect():
-            sizes[shard] = count
-        votes = (links.where("b < a" if turn % 2 == 0 else "b > a")
-                 .join(placed.withColumnRenamed("node", "b"), "b")
-                 .groupBy("a", "shard").agg(F.count("*").alias("votes")))
-        choice = votes.groupBy("a").agg(F.max(F.struct("votes", (-F.col("shard")).alias("to")))
-                                        .alias("best")).select(
-            F.col("a").alias("node"), (-F.col("best.to")).alias("to"))
-        asked = store(placed.join(choice, "node").where(F.col("to") != F.col("shard")), "moves")
-        wanted = np.zeros((shards, shards))
-        for origin, to, count in asked.groupBy("shard", "to").count().collect():
-            wanted[origin, to] = count
-        if not wanted.any():
-            continue
-        granted = _granted(wanted, sizes.mean() * (1 + slack) - sizes)
-        chance = F.element_at(F.element_at(F.lit(granted.tolist()), F.col("shard") + 1),
-                              F.col("to") + 1)
-        luck = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        moved = asked.where(luck < chance).select("node", "to")
-        placed = store(placed.join(moved, "node", "left").select(
-            "node", F.coalesce("to", "shard").cast("int").alias("shard")), "shards")
-    return placed
-
-
 def numbered(df: DataFrame, *order: str) -> tuple[DataFrame, int]:
     """Rows with their place ``number`` (0, 1, ...) in the given order, and the number of rows.
 
@@ -91,29 +31,23 @@ def numbered(df: DataFrame, *order: str) -> tuple[DataFrame, int]:
     return ranged.withColumn("number", F.col("_row") + offset).drop("_row"), before
 
 
-def balanced_shards(docs: DataFrame, shards: int = 8, rounds: int = 3, id_column: str = "doc_id",
+def balanced_shards(docs: DataFrame, shards: int = 8, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Put documents into shards whose row counts differ by one at most.
 
-    Equal texts are linked and go to the same shard where quotas allow; a group
-    larger than a shard is spread over as few as possible.  Returns ``doc_id``,
+    Equal texts go to the same shard, except for at most ``shards - 1`` groups
+    that a cut separates into neighbouring shards.  Returns ``doc_id``,
     ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and ``slot``
     (0, 1, ... within the shard).
 
-    A null text counts as empty.  Every row gets a place; rows that repeat an
-    id move together until the last pass, and null ids form one node.  Other
-    columns are ignored.
+    A null text counts as empty.  Every row gets a place, also those with a null
+    or repeated id.  Other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    docs = store(docs.select(
-        F.col(id_column).cast("long").alias("doc_id"), F.octet_length(text).cast("long")
-        .alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("digest"))
-        .withColumn("size", F.col("size") + 1), "documents")
-    nodes = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("node")).distinct()
-    placed = propagate(nodes, text_links(docs.where("doc_id IS NOT NULL")), shards, rounds)
-    ordered, total = numbered(
-        docs.join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("shard", F.coalesce("shard", F.lit(0))), "shard", "digest", "doc_id")
+    ordered, total = numbered(docs.select(
+        F.col(id_column).cast("long").alias("doc_id"),
+        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.md5(text).alias("digest")), "digest", "doc_id")
     small, larger = divmod(total, shards)
     edge = larger * (small + 1)
     shard = F.when(F.col("number") < edge, F.floor(F.col("number") / (small + 1))).otherwise(

@@ -59,3 +59,12 @@ def test_shards(spark):
     assert b"the same" in split and len(split) <= 7
     assert balanced_shards(frame(spark, rows).limit(0)).count() == 0
     assert balanced_shards(frame(spark, rows[:3])).count() == 3
+
+
+def test_shards_keep_small_groups_beside_a_large_one(spark):
+    """Seven cuts separate seven groups at most, though one text holds a third of the rows."""
+    rows = [(k, f"text {k // 6}") for k in range(6000)] + [(k, "large") for k in range(6000, 9000)]
+    texts, homes = dict(rows), defaultdict(set)
+    for row in balanced_shards(frame(spark, rows), 8).collect():
+        homes[texts[row.doc_id]].add(row.shard)
+    assert sum(len(shards) > 1 for shards in homes.values()) <= 7
