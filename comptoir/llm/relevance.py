@@ -4,6 +4,9 @@ Two n-gram models over the same vocabulary, the 256 byte values, are matched:
 same order, same smoothing, and the background's counts scaled to the target's
 total.  The per-byte difference of their losses is averaged over a document.
 All documents are counted and every whole text is scored.
+
+N-grams are counted exactly, in a table that grows with the corpus.  Documents
+are held in blocks of bounded size; each block looks up the n-grams it contains.
 """
 
 from __future__ import annotations
@@ -12,23 +15,40 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.words import blocks, mix, text_bytes
+from comptoir.llm.words import blocks, text_bytes
+from comptoir.operators.materialize import store
 
-#: Counters for hashed n-grams; this fixes the size of the models.
-CELL_BITS = 22
-_BLOCK_BITS = 16
+#: Bytes of text whose n-grams are counted and looked up together.
+_BLOCK_BYTES = 8 << 20
 _WEIGHT = 5.0
+#: An n-gram is a number: its length from this bit on, its bytes below.
+_LENGTH_BIT = 56
+
 
+def _ending(grams: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of each n-gram, as n-grams."""
+    return (grams & ((1 << 8 * size) - 1)) | (size << _LENGTH_BIT)
 
-def _cells(data: np.ndarray, order: int) -> np.ndarray:
-    """Counter of the n-gram that ends at each byte, from byte ``order - 1`` on."""
-    value = np.full(max(len(data) - order + 1, 0), order, dtype=np.uint64)
-    for k in range(order):
-        value = (value << np.uint64(8)) | data[k:k + len(value)]
-    return (mix(value) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+def _distinct_grams(data: np.ndarray, place: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams that end at some byte, and which of them ends at each byte.
+
+    They have ``order`` bytes, or fewer where the text has just begun.
+    """
+    grams = np.zeros(len(data), dtype=np.int64)
+    for k in range(min(order, len(data))):
+        grams[k:] |= data[:len(data) - k].astype(np.int64) << 8 * k
+    grams |= order << _LENGTH_BIT
+    for size in range(1, order):
+        begun = np.flatnonzero(place == size - 1)
+        grams[begun] = _ending(grams[begun], size)
+    coded = pa.array(grams).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
 
 def _inside(offsets: np.ndarray) -> np.ndarray:
@@ -47,84 +67,78 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 5,
     A null or empty text has no losses (null).  Repeated and unknown target ids
     change nothing; with no target text at all, both models are the background's and every
     difference is 0.  Rows with a null or repeated id are scored like any
-    other.  Other columns are ignored.
+    other.  Other columns are ignored.  ``order`` is 7 at most.
     """
+    if not 1 <= order <= 7:
+        raise ValueError("order must be from 1 to 7")
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).alias("text"))
     target = target.select(F.col(id_column).cast("long").alias("doc_id")).distinct().withColumn(
         "chosen", F.lit(True))
     # Both sides grow with the corpus, so neither is broadcast, at no size.
     marked = docs.join(target.hint("merge"), "doc_id", "left").select(
-        "text", F.coalesce("chosen", F.lit(False)).alias("target"))
-    cells = 1 << CELL_BITS
+        "doc_id", "text", F.coalesce("chosen", F.lit(False)).alias("target"))
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for k, part in enumerate(blocks(batches, limit=_BLOCK_BYTES)):
+            block = pa.array(np.full(len(part), (task << 32) + k))
+            yield from part.add_column(0, "block", block).to_batches(max_chunksize=10_000)
+
+    held = store(marked.mapInArrow(
+        number, "block long, doc_id long, text string, target boolean"), "blocks")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, cells), dtype=np.int64)
-        for part in blocks(batches, limit=4 << 20):
-            data, offsets = text_bytes(part["text"])
-            place = _inside(offsets)
-            target = np.repeat(part["target"].to_numpy(), np.diff(offsets))
-            for size in range(1, order + 1):
-                found, own = _cells(data, size), place[size - 1:] >= size - 1
-                counts[0] += np.bincount(found[own], minlength=cells)
-                counts[1] += np.bincount(found[own & target[size - 1:]], minlength=cells)
-        for block in range(cells >> _BLOCK_BITS):
-            own = counts[:, block << _BLOCK_BITS:(block + 1) << _BLOCK_BITS]
-            used = np.flatnonzero(own[0])
-            if len(used):
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([block], pa.int32()),
-                    "cells": [used.astype(np.uint16).tobytes()],
-                    "counts": [own[:, used].tobytes()]})
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros((2, 1 << _BLOCK_BITS), dtype=np.int64)
-        for used, counts in zip(table["cells"], table["counts"]):
-            used = np.frombuffer(used.as_py(), np.uint16)
-            total[:, used] += np.frombuffer(counts.as_py(), np.int64).reshape(2, -1)
-        return pa.table({"block": table["block"].slice(0, 1),
-                         "counts": [total.astype(np.float32).tobytes()]})
-
-    models = np.zeros((2, cells), dtype=np.float32)
-    for block, counts in marked.mapInArrow(
-            count, "block int, cells binary, counts binary").groupBy("block").applyInArrow(
-            add, "block int, counts binary").collect():
-        models[:, block << _BLOCK_BITS:(block + 1) << _BLOCK_BITS] = np.frombuffer(
-            counts, np.float32).reshape(2, -1)
-    single = np.unique(_cells(np.arange(256, dtype=np.uint8), 1))
-    totals = models[:, single].sum(axis=1, dtype=np.float64)
-    if totals[1]:
-        models[0] *= totals[1] / totals[0]
-    else:
-        models[1] = models[0]
-    total = float(models[1, single].sum(dtype=np.float64))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def losses(model: np.ndarray, data: np.ndarray, place: np.ndarray) -> np.ndarray:
-        context, chance = np.full(len(data), total), np.full(len(data), 1 / 256)
+        for several in blocks(batches, limit=_BLOCK_BYTES):
+            for block in several["block"].unique():
+                part = several.filter(pc.equal(several["block"], block))
+                data, offsets = text_bytes(part["text"])
+                grams, which = _distinct_grams(data, _inside(offsets), order)
+                chosen = np.repeat(part["target"].to_numpy(), np.diff(offsets))
+                counts = [np.bincount(x, minlength=len(grams)) for x in (which, which[chosen])]
+                for size in range(1, order + 1):
+                    own = grams >> _LENGTH_BIT >= size
+                    found, group = np.unique(_ending(grams[own], size), return_inverse=True)
+                    sums = (np.bincount(group, x[own], len(found)).astype(np.int64) for x in counts)
+                    yield from pa.table({
+                        "block": np.full(len(found), block.as_py()), "gram": found,
+                        **dict(zip(("n", "n_target"), sums))}).to_batches(max_chunksize=100_000)
+
+    counted = store(held.mapInArrow(count, "block long, gram long, n long, n_target long"), "counted")
+    model = store(counted.groupBy("gram").agg(
+        F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "model")
+    n_all, n_target = model.where(F.col("gram") < 2 << _LENGTH_BIT).agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))).first()
+    total = float(n_target or n_all)
+
+    def losses(grams: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        chance = np.full(len(grams), 1 / 256)
         for size in range(1, order + 1):
-            own = np.zeros(len(data))
-            own[size - 1:] = model[_cells(data, size)]
-            better = (own + _WEIGHT * chance) / (context + _WEIGHT)
-            chance = np.where(place >= size - 1, better, chance)
-            context = np.r_[0.0, own[:-1]]
+            own = np.flatnonzero(grams >> _LENGTH_BIT >= size)
+            seen = counts[np.searchsorted(known, _ending(grams[own], size))]
+            context = total if size == 1 else counts[
+                np.searchsorted(known, _ending(grams[own] >> 8, size - 1))]
+            chance[own] = (seen + _WEIGHT * chance[own]) / (context + _WEIGHT)
         return -np.log2(chance)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        background, target = shared.value
-        for part in blocks(batches):
-            data, offsets = text_bytes(part["text"])
-            place, sizes = _inside(offsets), np.diff(offsets)
-            means = []
-            for model in (target, background):
-                run = np.r_[0.0, np.cumsum(losses(model, data, place))] if len(data) else np.zeros(1)
-                means.append((run[offsets[1:]] - run[offsets[:-1]]) / np.maximum(sizes, 1))
-            empty = sizes == 0
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].combine_chunks(), pa.array(sizes, pa.int64()),
-                 *(pa.array(x, pa.float64(), mask=empty) for x in (*means, means[0] - means[1]))],
-                names=["doc_id", "n_bytes", "target_loss", "background_loss", "difference"])
-
-    return docs.mapInArrow(
+    def score(part: pa.Table, known: pa.Table) -> pa.Table:
+        data, offsets = text_bytes(part["text"])
+        sizes = np.diff(offsets)
+        grams, which = _distinct_grams(data, _inside(offsets), order)
+        known = known.sort_by("gram")
+        everywhere = known["n"].to_numpy() * (total / max(n_all, 1))
+        target = known["n_target"].to_numpy() if n_target else everywhere
+        means = []
+        for counts in (target, everywhere):
+            run = np.r_[0.0, np.cumsum(losses(grams, known["gram"].to_numpy(), counts)[which])]
+            means.append((run[offsets[1:]] - run[offsets[:-1]]) / np.maximum(sizes, 1))
+        return pa.Table.from_arrays(
+            [part["doc_id"], pa.array(sizes, pa.int64()),
+             *(pa.array(x, pa.float64(), mask=sizes == 0) for x in (*means, means[0] - means[1]))],
+            names=["doc_id", "n_bytes", "target_loss", "background_loss", "difference"])
+
+    # The model grows with the corpus, so it is never broadcast, at no size.
+    known = counted.select("block", "gram").join(model.hint("merge"), "gram")
+    return held.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, "doc_id long, n_bytes long, target_loss double, background_loss double, "
                "difference double")

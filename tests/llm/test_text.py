@@ -1,5 +1,6 @@
 """Tokenization, contamination, language, relevance and quality over made-up texts."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -90,6 +91,40 @@ def test_relevance_prefers_the_target(spark):
     assert {x.difference for x in same.collect()} == {0.0, None}
 
 
+def relevance_by_hand(texts, target, order):
+    """Losses from counts in plain dictionaries."""
+    losses = []
+    for chosen in (target, list(texts)):
+        counts = Counter(texts[doc][k:k + size] for doc in chosen for size in range(1, order + 1)
+                         for k in range(len(texts[doc]) - size + 1))
+        total = sum(len(texts[doc]) for doc in chosen)
+        scale = sum(len(texts[doc]) for doc in target) / total
+        losses.append({})
+        for doc, text in texts.items():
+            bits = 0
+            for end in range(1, len(text) + 1):
+                chance = 1 / 256
+                for size in range(1, min(order, end) + 1):
+                    context = counts[text[end - size:end - 1]] if size > 1 else total
+                    chance = (counts[text[end - size:end]] * scale + 5 * chance) / (context * scale + 5)
+                bits -= math.log2(chance)
+            losses[-1][doc] = bits / len(text)
+    return losses
+
+
+def test_relevance_counts_every_ngram_exactly(spark, monkeypatch):
+    """Random letters make so many different n-grams that a table of fixed size mixes them up."""
+    monkeypatch.setattr(relevance, "_BLOCK_BYTES", 20_000, raising=False)
+    rng = random.Random(9)
+    texts = {k: "".join(chr(rng.randrange(32, 127)) for _ in range(3000)).encode() for k in range(60)}
+    found = relevance.cross_entropy_difference(
+        frame(spark, [(k, x.decode()) for k, x in texts.items()]), frame(spark, [(k, "") for k in range(9)]))
+    target, background = relevance_by_hand(texts, range(9), 5)
+    for row in found.collect():
+        assert row.target_loss == pytest.approx(target[row.doc_id], abs=1e-9)
+        assert row.background_loss == pytest.approx(background[row.doc_id], abs=1e-9)
+
+
 def statistics_by_hand(text):
     text = text or ""
     words, lines = WORDS.findall(text), text.split("\n")
