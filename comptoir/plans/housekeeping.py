@@ -1,7 +1,7 @@
 """File housekeeping: listing a folder, renaming, deleting and copying.
 
-Listings and copies of rows run as Spark jobs; renames, deletes and copies of
-whole folders are single metadata calls on the Hadoop file system.
+Copies run as Spark jobs; listings, renames and deletes are single metadata
+calls on the Hadoop file system.
 """
 
 from __future__ import annotations
@@ -35,27 +35,26 @@ def order_lines_copy(spark: SparkSession, folder: str) -> DataFrame:
                         fresh_path(spark, "copy-target"), fresh_path(spark, "copy-back"))
 
 
-def folder_housekeeping(spark: SparkSession, folder: str, work: str, local: str) -> DataFrame:
-    """List ``folder``, then exercise rename, delete and copies on files of our own.
+def folder_housekeeping(spark: SparkSession, folder: str, work: str, target: str) -> DataFrame:
+    """List a folder of text files, and copy it to other storage and back.
 
     1. list the data files of ``folder`` and write the listing as a draft
        CSV report under ``work``;
     2. rename the draft to its final name;
-    3. copy ``folder`` from the local disk into ``work`` and back out to
-       ``local``;
-    4. delete the copy made in ``work``.
+    3. copy the lines of ``folder`` to ``<target>/copy``, such as a folder of
+       another file system, and from there to ``<target>/copy-back``;
+    4. delete the first copy.
 
-    Only files this call created are renamed or deleted.  Returns the listing
-    read back from the final report.
+    Executors copy the lines.  Only files this call created are renamed or
+    deleted.  Returns the listing read back from the final report.
     """
-    work, local = work.rstrip("/"), local.rstrip("/")
+    work, target = work.rstrip("/"), target.rstrip("/")
     listing = files.data_files(spark, folder)
     draft, report = f"{work}/listing-draft", f"{work}/listing"
     write_csv_single_file(listing, draft, header=True)
     if not files.rename(spark, draft, report):
         raise OSError(f"could not rename {draft} to {report}")
-    copy = f"{work}/copy"
-    files.copy_from_local(spark, folder, copy)
-    files.copy_to_local(spark, copy, f"{local}/copy-back")
-    files.delete(spark, copy, recursive=True)
+    copy_dataset(spark, folder, f"{target}/copy", "text", lineSep="\n")
+    copy_dataset(spark, f"{target}/copy", f"{target}/copy-back", "text", lineSep="\n")
+    files.delete(spark, f"{target}/copy")
     return spark.read.csv(report, header=True, schema="name string, length bigint")

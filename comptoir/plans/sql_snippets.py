@@ -14,7 +14,8 @@ priced AS (
 )"""
 
 #: Day of an InvoiceDate that is YYYY-MM-DD alone or followed by a time.
-INVOICE_DAY = r"""CASE WHEN regexp_matches(InvoiceDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}($|\s)')
+INVOICE_DAY = r"""CASE WHEN regexp_full_match(InvoiceDate,
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?')
   THEN TRY_CAST(substr(InvoiceDate, 1, 10) AS DATE) END"""
 
 #: Order lines joined to orders and products, with the 3-place decimal amount.

@@ -63,11 +63,12 @@ def write_text_single_file(df: DataFrame, path: str, overwrite: bool = False) ->
 
 
 def copy_dataset(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
-                 mode: str = "errorifexists") -> DataFrame:
+                 mode: str = "errorifexists", **options) -> DataFrame:
     """Copy the rows of a dataset to another location and return the copy.
 
     Rows, column names and types are kept; file names and sizes may differ.
     Executors read and write in parallel, nothing passes through the driver.
     """
-    spark.read.format(fmt).load(source).write.format(fmt).mode(mode).save(target)
-    return spark.read.format(fmt).load(target)
+    read = spark.read.format(fmt).options(**options)
+    read.load(source).write.format(fmt).mode(mode).options(**options).save(target)
+    return read.load(target)

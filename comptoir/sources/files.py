@@ -1,7 +1,7 @@
 """File-system metadata through the session's Hadoop file system.
 
 These calls run on the Spark driver and touch only metadata (listings,
-renames, copies of whole folders); no rows pass through the driver.
+renames, deletes); no rows pass through the driver.
 """
 
 from __future__ import annotations
@@ -42,18 +42,6 @@ def delete(spark: SparkSession, path: str, recursive: bool = True) -> bool:
     return bool(fs.delete(p, recursive))
 
 
-def copy_from_local(spark: SparkSession, local: str, target: str) -> None:
-    """Copy a local file or folder into the session's file system."""
-    fs, dst = _fs_and_path(spark, target)
-    fs.copyFromLocalFile(False, True, _fs_and_path(spark, local)[1], dst)
-
-
-def copy_to_local(spark: SparkSession, source: str, local: str) -> None:
-    """Copy a file or folder of the session's file system to local disk."""
-    fs, src = _fs_and_path(spark, source)
-    fs.copyToLocalFile(False, src, _fs_and_path(spark, local)[1], True)
-
-
 def list_status(spark: SparkSession, folder: str) -> list[tuple[str, int, bool]]:
     """(name, size in bytes, is a folder) of every entry directly inside ``folder``."""
     fs, p = _fs_and_path(spark, folder)

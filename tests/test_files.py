@@ -137,15 +137,15 @@ def test_listing_and_copy(spark, workdir):
 def test_housekeeping_touches_only_its_own_files(spark, workdir):
     folder = os.path.join(workdir, "data")
     os.makedirs(folder)
-    with open(os.path.join(folder, "a.csv"), "w") as fh:
-        fh.write("x\n")
-    work, local = os.path.join(workdir, "work"), os.path.join(workdir, "local")
-    os.makedirs(local)
-    listing = housekeeping.folder_housekeeping(spark, folder, work, local)
-    assert [tuple(r) for r in listing.collect()] == [("a.csv", 2)]
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as fh:
+        fh.write("x\r\n\n y,\n")
+    work, target = os.path.join(workdir, "work"), os.path.join(workdir, "target")
+    listing = housekeeping.folder_housekeeping(spark, folder, work, target)
+    assert [tuple(r) for r in listing.collect()] == [("a.csv", 8)]
     assert os.listdir(folder) == ["a.csv"]
-    assert os.path.exists(os.path.join(local, "copy-back", "a.csv"))
-    assert not os.path.exists(os.path.join(work, "copy"))
+    back = read_lines(spark, os.path.join(target, "copy-back")).collect()
+    assert sorted(r.value for r in back) == ["", " y,", "x\r"]
+    assert os.listdir(target) == ["copy-back"]
 
 
 def test_text_lines_keep_carriage_returns(spark, workdir):

@@ -151,6 +151,28 @@ def test_dates_and_months(spark):
     assert feats[2].Invoice_add_date is None
 
 
+def test_text_after_a_day_must_be_a_time(spark):
+    df = one_column(spark, ["2011-02-03 soon", "2011-02-03\n", "2011-02-03 10:00:00\n", "2011-02-03 ",
+                            "2011-02-03 10:00:00 or so", "2011-02-03 10:00:00"], "t string")
+    rows = df.select(dates.day_of(F.col("t")), dates.timestamp_of(F.col("t"))).collect()
+    assert [tuple(r) for r in rows] == [(None, None)] * 5 + [
+        (dt.date(2011, 2, 3), dt.datetime(2011, 2, 3, 10))]
+
+
+def test_seconds_between(spark):
+    """Times without zone: a clock change of the session's zone does not matter."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 11, 3, 30, 0, 250000)),
+             (dt.datetime(2024, 3, 10), dt.datetime(2024, 3, 10)), (None, dt.datetime(2024, 1, 1))],
+            "a timestamp_ntz, b timestamp_ntz")
+        got = [r[0] for r in df.select(dates.seconds_between(F.col("a"), F.col("b"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [93600.25, 0.0, None]
+
+
 def test_tumbling_buckets(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2010, 12, 6, 8, 0),), (dt.datetime(2010, 12, 7),),

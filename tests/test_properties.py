@@ -90,11 +90,12 @@ def test_invoice_amount_is_exact(spark, pairs):
 
 DAYS = st.builds(lambda y, m, d, tail: f"{y:04d}-{m:02d}-{d:02d}{tail}",
                  st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32),
-                 st.sampled_from(["", " 10:20:30", " 24:00:00", " 9:05", "T10:00:00", "x", " "]))
+                 st.sampled_from(["", " 10:20:30", " 24:00:00", " 9:05", "T10:00:00", "x", " ", " soon", "\n",
+                                  " 10:20:30\n", " 10:20:30 x", " 10:20:30.5"]))
 
 
 def python_day(text: str):
-    m = re.match(r"^(\d{4})-(\d{2})-(\d{2})(?=$|\s)", text)
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?", text)
     if not m:
         return None
     try:
