@@ -26,6 +26,11 @@ def split_tokens(text: Column, delimiter: str = " ") -> Column:
             .otherwise(F.split(stripped, pattern, -1)))
 
 
+def letter_words(text: Column) -> Column:
+    """Longest runs of letters, in lower case, accents kept."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), F.lit(1)), F.lower)
+
+
 def trimmed_length(text: Column) -> Column:
     """Code points left after removing U+0000..U+0020 at both ends."""
     return F.length(F.btrim(text, F.lit(CONTROL_AND_SPACE)))

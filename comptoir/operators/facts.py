@@ -6,12 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import sales_amount, to_double
-
-
-def _one_per(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``: the smallest, should rows of one key differ."""
-    rest = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.min(F.struct(*rest)).alias("row")).select(key, "row.*")
+from comptoir.operators.tables import one_per
 
 
 def _clean(text: str) -> Column:
@@ -47,9 +42,9 @@ def conflicting_products(products: DataFrame) -> DataFrame:
 
 def order_line_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line once, whether or not its order and product are known."""
-    once = _one_per(lines.select("orderlineid", "orderid", _product_key(), "numunits",
+    once = one_per(lines.select("orderlineid", "orderid", _product_key(), "numunits",
                                  "totalprice"), "orderlineid")
-    headers = _one_per(orders.where("orderid IS NOT NULL").select(
+    headers = one_per(orders.where("orderid IS NOT NULL").select(
         "orderid", "customerid", "orderdate", _clean("state"), _clean("city")), "orderid")
     return (once.join(headers, "orderid", "left").join(product_matches(products), "productid", "left")
             .select("orderlineid", "orderid", "customerid", "orderdate",

@@ -49,6 +49,15 @@ def list_status(spark: SparkSession, folder: str) -> list[tuple[str, int, bool]]
             for s in fs.listStatus(p)]
 
 
+def numbered_folders(spark: SparkSession, folder: str, prefix: str, finished: bool) -> list[int]:
+    """Sorted ids of the ``<prefix><id>`` subfolders (with ``_SUCCESS`` if ``finished``)."""
+    if not exists(spark, folder):
+        return []
+    return sorted(int(name[len(prefix):]) for name, _, is_dir in list_status(spark, folder)
+                  if is_dir and name.startswith(prefix)
+                  and (not finished or exists(spark, f"{folder}/{name}/_SUCCESS")))
+
+
 def plain_path(path: Column) -> Column:
     """A file's real name from the encoded path that Spark reports (``%20`` for a space)."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

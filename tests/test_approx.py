@@ -2,7 +2,7 @@
 
 import math
 
-from comptoir.plans import invoices, sales, text
+from comptoir.plans import customers, invoices, sales, text
 from tests.oracle import duckdb_rows
 
 JOINED_PRODUCTS_BY_STATE_SQL = sales.STATE_SALES_SQL.split("SELECT orderlineid")[0] + """
@@ -66,3 +66,13 @@ def test_frequent_stock_codes(spark, odd):
         if code in got:
             assert lines >= (0.01 - 0.001) * total
             assert abs(got[code] - lines) <= 0.001 * total
+
+
+def test_active_customers_within_five_percent(spark, sf001):
+    _, exact = duckdb_rows(sf001, customers.EXACT_ACTIVE_CUSTOMERS_SQL)
+    exact = {r[0]: r[1:] for r in exact}
+    got = {r.day: r[1:] for r in customers.active_customers(spark, sf001).collect()}
+    assert got.keys() == exact.keys()
+    for day, counts in exact.items():
+        for found, true in zip(got[day], counts):
+            assert abs(found - true) <= max(1 if true else 0, 0.05 * true)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from comptoir.plans import (archive, customers, grades, invoices, orders, products, rolls, sales,
-                            text)
+from comptoir.plans import (archive, customers, events, grades, invoices, orders, prices, products,
+                            rolls, sales, suppliers, text)
 from comptoir.session import scratch_root
 from comptoir.sources.files import list_status
 from tests.oracle import assert_same
@@ -66,6 +66,14 @@ CASES = [
     (customers.frequently_bought_together, customers.FREQUENTLY_BOUGHT_TOGETHER_SQL),
     (customers.product_suggestions, customers.PRODUCT_SUGGESTIONS_SQL),
     (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    (customers.campaign_customers, customers.CAMPAIGN_CUSTOMERS_SQL),
+    (customers.lapsed_customers, customers.LAPSED_CUSTOMERS_SQL),
+    (customers.overlapping_orders, customers.OVERLAPPING_ORDERS_SQL),
+    (events.user_visits, events.USER_VISITS_SQL),
+    (events.purchase_lead_events, events.PURCHASE_LEAD_EVENTS_SQL),
+    (suppliers.supplier_sales_levels, suppliers.SUPPLIER_SALES_LEVELS_SQL),
+    (prices.item_price_history, prices.ITEM_PRICE_HISTORY_SQL),
+    (text.file_search, text.FILE_SEARCH_SQL),
 ]
 
 
