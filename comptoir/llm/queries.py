@@ -1,4 +1,4 @@
-"""The operators over whole tables: ``documents``, ``labels`` and ``benchmark``.
+"""The operators over whole tables: ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each function takes a session and the folder that holds the tables.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm import (bpe, contamination, language, lines, passages, quality, relevance, shards,
-                          similar)
+                          similar, whitening)
 from comptoir.operators.materialize import store
 from comptoir.tables import read_table
 
@@ -87,3 +87,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~aside))
     return language.predict(docs, model).select("doc_id", aside.alias("held_out"), "lang_pred",
                                                 "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on their 16 axes of most variance, each scaled to unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), 16)
