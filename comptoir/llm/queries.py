@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm import (bpe, contamination, language, lines, passages, quality, relevance, shards,
-                          similar, whitening)
+from comptoir.llm import (bpe, contamination, language, lines, passage_quality, passages, quality,
+                          relevance, shards, similar, whitening)
 from comptoir.operators.materialize import store
 from comptoir.tables import read_table
 
@@ -92,3 +92,11 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings on their 16 axes of most variance, each scaled to unit variance."""
     return whitening.whiten(read_table(spark, folder, "embeddings"), 16)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, by a model that has not seen the held-out fifth."""
+    docs, aside = read_table(spark, folder, "documents"), held_out(F.col("doc_id"))
+    model = passage_quality.train(docs, read_table(spark, folder, "labels").where(~aside))
+    return passage_quality.score(docs, model).select(
+        "doc_id", aside.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
