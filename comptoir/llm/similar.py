@@ -14,6 +14,9 @@ id reachable over links.
 4. Where two groups meet, the union of the tokens of one bounds the overlap
    that a document of the other can have with any member.  Only documents that
    pass this bound open the group and are compared with its members.
+5. Each group first meets one other per shingle.  What is linked by then is one
+   class, and only groups of different classes meet after that.  So the work for
+   many near copies of one text grows with their number, not with its square.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.graph import components
@@ -97,6 +100,49 @@ def _read(row: dict, side: str = "") -> _Group:
                   np.frombuffer(row[f"tokens{side}"], np.uint64))
 
 
+def _alike(percent: int) -> Column:
+    """Whether documents of two groups can be similar by their sizes."""
+    return ((F.col("most") * 100 >= F.col("least2") * percent)
+            & (F.col("most2") * 100 >= F.col("least") * percent))
+
+
+def _first_meetings(matrix: DataFrame, percent: int) -> DataFrame:
+    """Each group with the first group that one of its shingles leads to."""
+    first = matrix.groupBy("token").agg(F.min(F.struct("group", "least", "most")).alias("first"))
+    return store(matrix.select("token", *(F.col(x).alias(f"{x}2") for x in ("group", "least", "most")))
+                 .join(first.select("token", "first.*"), "token")
+                 .where(F.col("group") < F.col("group2")).where(_alike(percent))
+                 .select("group", "group2").distinct(), "first-meetings")
+
+
+def _classes(groups: DataFrame, linked: DataFrame) -> DataFrame:
+    """``class`` of each group: its component if all its documents are linked, else the group itself."""
+    members = groups.select("group", F.explode("members").alias("node")).join(linked, "node", "left")
+    component = F.coalesce("component", "node")
+    return members.groupBy("group").agg(F.min(component).alias("low"), F.max(component).alias("high")).select(
+        "group", F.when(F.col("low") == F.col("high"), F.struct(F.lit(1).alias("linked"), F.col("low").alias("id")))
+        .otherwise(F.struct(F.lit(0).alias("linked"), F.col("group").alias("id"))).alias("class"))
+
+
+def _other_meetings(matrix: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of groups that share a shingle, but for those that are linked throughout.
+
+    Classes meet first.  A large family of near copies is one class by then, so
+    its groups are never paired with each other.
+    """
+    placed = store(matrix.join(classes, "group"), "classes")
+    known = placed.groupBy("token", "class").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    other = lambda df, *names: df.select("token", *(F.col(x).alias(f"{x}2") for x in names))
+    meeting = (known.join(other(known, "class", "least", "most"), "token")
+               .where(F.col("class") < F.col("class2")).where(_alike(percent))
+               .select("token", "class", "class2"))
+    return (meeting.join(placed, ["token", "class"])
+            .join(other(placed, "class", "group", "least", "most"), ["token", "class2"])
+            .where(_alike(percent))
+            .select(F.least("group", "group2").alias("group"), F.greatest("group", "group2").alias("group2"))
+            .distinct())
+
+
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sketch_bits: int = 28,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Component of each document over links of at least ``percent`` % Jaccard similarity.
@@ -164,21 +210,14 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
         return pa.table({
             "group": [int(group.ids.min())], "least": [int(group.sizes.min())],
             "most": [int(group.sizes.max())], "leading": [leading],
-            "ids": [group.ids.tobytes()], "sizes": [group.sizes.tobytes()],
+            "members": [group.ids], "ids": [group.ids.tobytes()], "sizes": [group.sizes.tobytes()],
             "tokens": [group.tokens.tobytes()],
             "links": [[{"a": a, "b": b} for a, b in links]]}, schema=_GROUP)
 
     groups = store(open_.groupBy("likeness", "part").applyInArrow(gather, _GROUP_SQL), "groups")
-    matrix = groups.select(F.explode("leading").alias("token"), "group", "least", "most")
-    other = matrix.select("token", *(F.col(x).alias(f"{x}2") for x in ("group", "least", "most")))
-    meeting = matrix.join(other, "token").where(
-        (F.col("group") < F.col("group2"))
-        & (F.col("most") * 100 >= F.col("least2") * percent)
-        & (F.col("most2") * 100 >= F.col("least") * percent)).select("group", "group2").distinct()
+    matrix = store(groups.select(F.explode("leading").alias("token"), "group", "least", "most"),
+                   "matrix")
     content = ("ids", "sizes", "tokens")
-    pairs = meeting.join(groups.select("group", *content), "group").join(
-        groups.select(F.col("group").alias("group2"), *(F.col(x).alias(f"{x}2") for x in content)),
-        "group2")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,8 +226,20 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    links = groups.select(F.inline("links")).union(pairs.mapInArrow(compare, "a long, b long"))
-    linked = components(links).withColumnRenamed("node", "linked")
+    def links_between(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(groups.select("group", *content), "group")
+                .join(groups.select(F.col("group").alias("group2"),
+                                    *(F.col(x).alias(f"{x}2") for x in content)), "group2")
+                .mapInArrow(compare, "a long, b long"))
+
+    first = _first_meetings(matrix, percent)
+    linked = components(groups.select(F.inline("links")).union(links_between(first)))
+    rest = store(_other_meetings(matrix, _classes(groups, linked), percent).join(
+        first, ["group", "group2"], "left_anti"), "meetings")
+    if not rest.isEmpty():
+        linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                            .union(links_between(rest)))
+    linked = linked.withColumnRenamed("node", "linked")
     nodes = store(nodes.join(linked, nodes["node"] == linked["linked"], "left").select(
         "digest", F.coalesce("component", "node").alias("component")), "nodes")
     return described.select("doc_id", "size", "digest").join(nodes, "digest", "left").select(
@@ -198,8 +249,9 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
 
 _GROUP = pa.schema([
     ("group", pa.int64()), ("least", pa.int64()), ("most", pa.int64()),
-    ("leading", pa.list_(pa.int64())), ("ids", pa.binary()), ("sizes", pa.binary()),
+    ("leading", pa.list_(pa.int64())), ("members", pa.list_(pa.int64())), ("ids", pa.binary()),
+    ("sizes", pa.binary()),
     ("tokens", pa.binary()),
     ("links", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))])
-_GROUP_SQL = ("group long, least long, most long, leading array<long>, ids binary, sizes binary, "
-              "tokens binary, links array<struct<a: long, b: long>>")
+_GROUP_SQL = ("group long, least long, most long, leading array<long>, members array<long>, ids binary, "
+              "sizes binary, tokens binary, links array<struct<a: long, b: long>>")

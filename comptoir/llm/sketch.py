@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from comptoir.operators.materialize import store
+
 _ROW_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 _BLOCK_BITS = 20
 #: Hashes that a task gathers before it sends a partial sketch.
@@ -111,7 +113,8 @@ def merged_sketch(df: DataFrame, hashes: Callable[[Iterable[pa.RecordBatch]], It
     planes = np.zeros((len(thresholds), depth, max(1, (1 << bits) >> 3)), dtype=np.uint8)
     width = max(1, (1 << block_bits) >> 3)
     per_row = 1 << (bits - block_bits)
-    for block, reached in merged.collect():
+    # Stored first, so that tasks merge side by side and the driver then holds one part at a time.
+    for block, reached in store(merged, "sketch").toLocalIterator():
         row, at = divmod(block, per_row)
         for plane, bytes_ in zip(planes, reached):
             plane[row, at * width:(at + 1) * width] = np.frombuffer(bytes_, dtype=np.uint8)
