@@ -74,8 +74,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Eight shards whose row counts differ by one at most; equal texts stay together."""
-    placed = shards.balanced_shards(read_table(spark, folder, "documents"), 8)
+    """Eight shards whose row counts differ by one at most; linked documents stay together."""
+    docs = read_table(spark, folder, "documents")
+    placed = shards.balanced_shards(docs, 8, shards.shared_line_links(docs))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 

@@ -143,7 +143,7 @@ def _other_meetings(matrix: DataFrame, classes: DataFrame, percent: int) -> Data
             .distinct())
 
 
-def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sketch_bits: int = 28,
+def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sketch_bits: int = 27,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Component of each document over links of at least ``percent`` % Jaccard similarity.
 
@@ -155,7 +155,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
     has an empty set and no links.  Rows without an id are left out; rows that
     repeat an id are nodes of that one id.  Other columns are ignored.
 
-    The broadcast sketch has 2 * 2**sketch_bits bits.  With many more shingles
+    The broadcast sketch has little more than 2**sketch_bits bits.  With many more shingles
     than that, fewer documents are ruled out early; the result stays the same.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),

@@ -4,8 +4,8 @@ Every task counts its own hashes in a partial sketch.  Spark adds up the
 partial sketches, block by block.  What is kept of the merged sketch is one
 bit per counter and threshold: whether the count reaches it.  A counter can
 only overestimate, so a hash that occurs ``threshold`` times is always seen
-as such.  The merged bits have a fixed size, ``depth * len(thresholds) *
-2**bits / 8`` bytes whatever the input, which bounds the broadcast.
+as such.  The merged bits have a fixed size, a little over ``depth * 2**bits / 8``
+bytes whatever the input, which bounds the broadcast.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from comptoir.operators.materialize import store
 
 _ROW_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 _BLOCK_BITS = 20
+#: Few counters reach the higher thresholds, so 2**4 neighbours share a bit for those.
+_SHARED_BITS = 4
 #: Hashes that a task gathers before it sends a partial sketch.
 _GATHER = 2 << 20
 
@@ -61,8 +63,13 @@ def _partial(hashes: np.ndarray, bits: int, depth: int) -> pa.RecordBatch:
         [("block", pa.int32()), ("wide", pa.bool_()), ("cells", pa.binary())]))
 
 
+def _shared(threshold: int, bits: int) -> int:
+    """Power of two of the counters that share a bit for the nth threshold."""
+    return min(_SHARED_BITS, max(bits - 3, 0)) if threshold else 0
+
+
 class Sketch:
-    """The merged sketch: which counters reach each threshold."""
+    """The merged sketch: which counters reach each threshold (``planes[threshold][row]``)."""
 
     def __init__(self, planes: Broadcast, bits: int):
         self.planes, self.bits = planes, bits
@@ -70,11 +77,12 @@ class Sketch:
     def level(self, hashes: np.ndarray) -> np.ndarray:
         """How many thresholds the estimated count of each hash reaches."""
         least, planes = None, self.planes.value
-        for row in range(planes.shape[1]):
+        for row in range(len(planes[0])):
             cells = _cells(hashes, row, self.bits)
-            byte, bit = cells >> 3, (7 - (cells & 7)).astype(np.uint8)
-            reached = sum(((plane[row][byte] >> bit) & 1 for plane in planes),
-                          np.zeros(len(hashes), dtype=np.uint8))
+            reached = np.zeros(len(hashes), dtype=np.uint8)
+            for k, plane in enumerate(planes):
+                own = cells >> _shared(k, min(self.bits, _BLOCK_BITS))
+                reached += (plane[row][own >> 3] >> (7 - (own & 7)).astype(np.uint8)) & 1 & (reached == k)
             least = reached if least is None else np.minimum(least, reached)
         return least
 
@@ -104,18 +112,19 @@ def merged_sketch(df: DataFrame, hashes: Callable[[Iterable[pa.RecordBatch]], It
         for wide, cells in zip(table["wide"].to_pylist(), table["cells"]):
             own = _unpack(cells.as_py(), np.uint16 if wide else np.uint8)
             counts += np.bincount(own, minlength=len(counts))
-        reached = [np.packbits(counts >= least).tobytes() for least in thresholds]
+        reached = [np.packbits((counts >= least).reshape(-1, 1 << _shared(k, block_bits)).any(axis=1))
+                   .tobytes() for k, least in enumerate(thresholds)]
         return pa.table({"block": table["block"].slice(0, 1), "reached": [reached]},
                         schema=pa.schema([("block", pa.int32()), ("reached", pa.list_(pa.binary()))]))
 
     merged = (df.mapInArrow(count, "block int, wide boolean, cells binary")
               .groupBy("block").applyInArrow(merge, "block int, reached array<binary>"))
-    planes = np.zeros((len(thresholds), depth, max(1, (1 << bits) >> 3)), dtype=np.uint8)
-    width = max(1, (1 << block_bits) >> 3)
+    planes = [np.zeros((depth, max(1, (1 << bits) >> 3 + _shared(k, block_bits))), dtype=np.uint8)
+              for k in range(len(thresholds))]
     per_row = 1 << (bits - block_bits)
     # Stored first, so that tasks merge side by side and the driver then holds one part at a time.
     for block, reached in store(merged, "sketch").toLocalIterator():
         row, at = divmod(block, per_row)
-        for plane, bytes_ in zip(planes, reached):
-            plane[row, at * width:(at + 1) * width] = np.frombuffer(bytes_, dtype=np.uint8)
+        for plane, own in zip(planes, reached):
+            plane[row, at * len(own):(at + 1) * len(own)] = np.frombuffer(own, dtype=np.uint8)
     return Sketch(df.sparkSession.sparkContext.broadcast(planes), bits)

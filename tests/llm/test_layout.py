@@ -6,7 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 from comptoir.llm import chat
-from comptoir.llm.shards import balanced_shards
+from comptoir.llm.shards import balanced_shards, shared_line_links
 from tests.llm.rows import documents, frame
 
 
@@ -68,3 +68,28 @@ def test_shards_keep_small_groups_beside_a_large_one(spark):
     for row in balanced_shards(frame(spark, rows), 8).collect():
         homes[texts[row.doc_id]].add(row.shard)
     assert sum(len(shards) > 1 for shards in homes.values()) <= 7
+
+
+def test_linked_documents_meet(spark):
+    """Families of different texts, one text with a third of the rows, and links that lead nowhere."""
+    rows = [(k, f"text {k}") for k in range(4000)] + [(k, "large") for k in range(4000, 6000)]
+    links = [(k - k % 5, k) for k in range(3000) if k % 5] + [(4000, 7), (3999, 9999), (None, 3)]
+    random.Random(4).shuffle(rows)
+    docs = frame(spark, rows)
+    found = balanced_shards(docs, 8, spark.createDataFrame(links, "a long, b long")).collect()
+    shard = {x.doc_id: x.shard for x in found}
+    sizes = Counter(shard.values())
+    assert len(found) == len(rows) and set(sizes.values()) == {750}
+    assert len({shard[k] for k in range(4000, 6000)}) <= 4
+    cut = sum(shard[a] != shard[b] for a, b in links[:2400])
+    plain = {x.doc_id: x.shard for x in balanced_shards(docs, 8).collect()}
+    before = sum(plain[a] != plain[b] for a, b in links[:2400])
+    assert before > 1500 and cut < before / 4, (before, cut)
+
+
+def test_links_by_the_longest_line(spark):
+    line, other = "a" * 120, "b" * 130
+    rows = [(1, f"x\n{line}"), (2, f"{line}\ny"), (3, line), (4, f"{line}\n{other}"), (5, "short"),
+            (6, "short"), (7, None), (None, line), (8, other)]
+    found = {tuple(x) for x in shared_line_links(frame(spark, rows)).collect()}
+    assert found == {(1, 2), (1, 3), (4, 8)}
