@@ -1,12 +1,13 @@
 """Benchmark items that occur inside documents, with built-in functions only.
 
-1. Documents are cut into windows as long as a benchmark item.  A window can
-   only resemble an item if they share a word shingle, so windows are laid
-   where a document contains a shingle of the benchmark, aligned as in the item.
+1. A window of a document that resembles an item shares one of the item's
+   shingles that are rarest in the benchmark.  That gives the documents to
+   search for each item.  They are cut into windows as long as the item, laid
+   wherever they share a shingle with it, aligned as in the item.
 2. Windows and items get 64-bit SimHash fingerprints of their weighted
    shingles.  Fingerprints are cut into ``radius + 1`` blocks: two that differ
-   in at most ``radius`` bits agree in a whole block, so a join on the blocks
-   finds every pair within the radius.
+   in at most ``radius`` bits agree in a whole block, so a join on item and
+   block finds every pair within the radius.
 3. The pairs found are verified with the exact weighted similarity.
 """
 
@@ -22,6 +23,7 @@ from comptoir.operators.materialize import store
 #: Documents of one id and different texts are told apart by ``version``.
 _DOCUMENT = ("doc_id", "version")
 _WINDOW = (*_DOCUMENT, "start", "n_words")
+_ITEM = ("item_id", "item_version")
 
 
 def _words(text: Column) -> Column:
@@ -73,47 +75,58 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, shingle: int =
     always.  Items and documents of fewer than ``shingle`` words, nulls and
     empty texts match nothing; rows without an id are left out.  Rows that
     repeat an id count as one item, or as one document: each of its different
-    texts is searched once.  Other columns are ignored.
+    texts is searched for, or searched, once.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.xxhash64(text_column).alias("version"),
                        _words(F.col(text_column)).alias("words")).where("doc_id IS NOT NULL")
     items = store(benchmark.select(F.col(item_column).alias("item_id"),
+                                   F.xxhash64(item_text_column).alias("item_version"),
                                    _words(F.col(item_text_column)).alias("words"))
-                  .where("item_id IS NOT NULL").dropDuplicates(["item_id"])
-                  .select("item_id", F.size("words").alias("length"),
+                  .where("item_id IS NOT NULL").dropDuplicates([*_ITEM])
+                  .select(*_ITEM, F.size("words").alias("length"),
                           F.posexplode(_shingles(F.col("words"), shingle)).alias("place", "shingle")),
                   "items")
-    anchors = store(items.select("shingle", "place", "length").distinct(), "anchors")
-    found = (docs.select(*_DOCUMENT, F.size("words").alias("size"),
-                         F.posexplode(_shingles(F.col("words"), shingle)).alias("at", "shingle"))
-             .join(anchors, "shingle"))
+    # Of an item's shingles, (100 - percent) % can be missing, so one more is certain to be shared.
+    common = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    rare = F.slice(F.sort_array(F.collect_list(F.struct("n", "shingle"))), 1,
+                   F.floor(F.count(F.lit(1)) * (100 - percent) / 100).cast("int") + 1)
+    anchors = store(items.join(common, "shingle").groupBy(*_ITEM).agg(rare.alias("rare"))
+                    .select(*_ITEM, F.explode("rare.shingle").alias("shingle")).distinct(), "anchors")
+    pairs = store(docs.select(*_DOCUMENT, F.explode(_shingles(F.col("words"), shingle)).alias("shingle"))
+                  .join(anchors, "shingle").select(*_DOCUMENT, *_ITEM).distinct(), "pairs")
+    searched = store(docs.join(pairs.select(*_DOCUMENT).distinct(), [*_DOCUMENT])
+                     .dropDuplicates([*_DOCUMENT]), "searched")
+    found = (searched.select(*_DOCUMENT, F.size("words").alias("size"),
+                             F.posexplode(_shingles(F.col("words"), shingle)).alias("at", "shingle"))
+             .join(pairs.join(items, [*_ITEM]), [*_DOCUMENT, "shingle"]))
     begin = F.greatest(F.col("at") - F.col("place"), F.lit(0))
     end = F.least(F.col("at") - F.col("place") + F.col("length"), F.col("size"))
-    spans = store(found.select(*_DOCUMENT, begin.alias("start"), (end - begin).alias("n_words"))
-                  .distinct().groupBy(*_DOCUMENT)
-                  .agg(F.collect_list(F.struct("start", "n_words")).alias("spans")), "spans")
+    spans = store(found.select(*_DOCUMENT, begin.alias("start"), (end - begin).alias("n_words"), *_ITEM)
+                  .distinct(), "spans")
     windows = store(
-        docs.join(spans, [*_DOCUMENT]).dropDuplicates([*_DOCUMENT])
+        searched.join(spans.groupBy(*_DOCUMENT).agg(
+            F.collect_set(F.struct("start", "n_words")).alias("spans")), [*_DOCUMENT])
         .select(*_DOCUMENT, "words", F.explode("spans").alias("span"))
         .select(*_DOCUMENT, "span.*", F.explode(_shingles(
             F.slice("words", F.col("span.start") + 1, F.col("span.n_words")), shingle))
             .alias("shingle"))
         .groupBy(*_WINDOW, "shingle").agg(F.count("*").alias("weight")), "windows")
-    parts = items.groupBy("item_id", "shingle").agg(F.count("*").alias("weight"))
+    parts = items.groupBy(*_ITEM, "shingle").agg(F.count("*").alias("weight"))
     prints = store(simhash(windows, _WINDOW), "fingerprints")
-    item_prints = store(simhash(parts, ("item_id",)), "fingerprints").select(
-        "item_id", F.col("total").alias("item_total"), F.col("fingerprint").alias("item_print"),
+    item_prints = store(simhash(parts, _ITEM), "fingerprints").select(
+        *_ITEM, F.col("total").alias("item_total"), F.col("fingerprint").alias("item_print"),
         _blocks(radius).alias("block"))
-    near = (prints.select(*_WINDOW, "total", "fingerprint", _blocks(radius).alias("block"))
-            .join(item_prints, "block")
+    near = (spans.join(prints, [*_WINDOW])
+            .select(*_WINDOW, *_ITEM, "total", "fingerprint", _blocks(radius).alias("block"))
+            .join(item_prints, [*_ITEM, "block"])
             .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= radius)
-            .select(*_WINDOW, "total", "item_id", "item_total").distinct())
+            .select(*_WINDOW, *_ITEM, "total", "item_total").distinct())
     shared = F.sum(F.least("weight", "item_weight"))
     union = F.first("total") + F.first("item_total") - shared
     alike = (near.join(windows, [*_WINDOW])
-             .join(parts.withColumnRenamed("weight", "item_weight"), ["item_id", "shingle"])
-             .groupBy(*_WINDOW, "item_id").agg(shared.alias("shared"), union.alias("union"))
+             .join(parts.withColumnRenamed("weight", "item_weight"), [*_ITEM, "shingle"])
+             .groupBy(*_WINDOW, *_ITEM).agg(shared.alias("shared"), union.alias("union"))
              .where(F.col("shared") * 100 >= F.col("union") * percent))
     best = F.max(F.struct((F.col("shared") / F.col("union")).alias("similarity"),
                           (-F.col("start")).alias("start"), "n_words")).alias("best")

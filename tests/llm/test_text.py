@@ -64,6 +64,49 @@ def test_contamination_of_repeated_ids(spark):
     assert sorted(map(tuple, found)) == [(1, 7, 1, 30, 1.0), (2, 7, 2, 30, 1.0)]
 
 
+def test_every_text_of_an_item_is_searched_for(spark):
+    item, other = (" ".join(f"{x}{k}" for k in range(30)) for x in "ab")
+    docs = frame(spark, [(1, f"x {item} y"), (2, other), (3, f"{item} {other}")])
+    benchmark = spark.createDataFrame([(7, item), (7, other), (7, other), (7, None)],
+                                      "item_id long, text string")
+    found = contamination.contaminated_passages(docs, benchmark).collect()
+    assert sorted((x.doc_id, x.item_id, x.similarity) for x in found) == [(1, 7, 1.0), (2, 7, 1.0), (3, 7, 1.0)]
+
+
+def test_recall_near_the_threshold(spark):
+    """Copies with changed, missing and added words, against all windows of all documents."""
+    rng = random.Random(11)
+    text = lambda size: [f"w{rng.randrange(3000)}" for _ in range(size)]
+    phrase = ["the", "same", "five", "or", "six", "words"]  # in every item and every document
+    items = {k: phrase + text(rng.randint(40, 90)) for k in range(25)}
+    rows = {}
+    for doc in range(250):
+        copy = list(items[doc % 25])
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randint(0, 1)] = [[], ["new"]][rng.randint(0, 1)]
+        rows[doc] = text(20) + copy + text(20) + phrase
+
+    def shingles(words):
+        return Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+
+    truth = set()
+    for doc, words in rows.items():
+        item = shingles(items[doc % 25])
+        size = len(items[doc % 25])
+        for start in range(len(words) - size + 1):
+            window = shingles(words[start:start + size])
+            shared = sum((window & item).values())
+            if shared * 100 >= 80 * (sum((window | item).values())):
+                truth.add((doc, doc % 25))
+    found = contamination.contaminated_passages(
+        frame(spark, [(k, " ".join(x)) for k, x in rows.items()]),
+        spark.createDataFrame([(k, " ".join(x)) for k, x in items.items()], "item_id long, text string"))
+    found = {(x.doc_id, x.item_id) for x in found.collect()}
+    assert 100 < len(truth) < 240 and found <= truth
+    assert len(found) >= 0.95 * len(truth), (len(found), len(truth))
+
+
 def test_language(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     aside = queries.held_out(docs["doc_id"])
