@@ -116,13 +116,14 @@ def _fit(rows: _Vectors, chosen: np.ndarray, labels: np.ndarray, classes: int, r
     return fitted[:-1], fitted[-1]
 
 
-def train(labelled: DataFrame, sample: int = 8000, rate: float = 0.3, l1: float = 0.02,
-          l2: float = 0.01, epochs: int = 3, id_column: str = "doc_id", text_column: str = "text",
+def train(labelled: DataFrame, sample: int = 8000, least: int = 200, rate: float = 0.3,
+          l1: float = 0.02, l2: float = 0.01, epochs: int = 3, id_column: str = "doc_id", text_column: str = "text",
           language_column: str = "lang") -> LanguageModel:
     """Fit a model on documents of known language.
 
     Document frequencies come from all rows.  The weights come from about
-    ``sample`` rows, chosen by a hash of the id.  Rows with a null language are
+    ``sample`` rows, chosen by a hash of the id, and more of rare languages: about
+    ``least`` rows of each, or all there are.  Rows with a null language are
     left out.  Without any labelled row, every text is undetermined.
     """
     labelled = labelled.select(F.col(id_column).cast("long").alias("doc_id"),
@@ -144,7 +145,8 @@ def train(labelled: DataFrame, sample: int = 8000, rate: float = 0.3, l1: float
     for feature, docs in labelled.select("text").mapInArrow(count, "feature long, docs long").groupBy(
             "feature").agg(F.sum("docs")).collect():
         documents[feature] = docs
-    total = labelled.count()
+    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    total = sum(sizes.values())
     rarity = np.log((1 + total) / (1 + documents)) + 1
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +159,10 @@ def train(labelled: DataFrame, sample: int = 8000, rate: float = 0.3, l1: float
                  pa.array([n.astype(np.int32).tobytes() for _, n in found], pa.binary())],
                 names=["doc_id", "lang", "features", "counts"])
 
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < F.lit(
-        min(1 << 30, int(sample / max(total, 1) * (1 << 30))))
+    shares = {lang: min(1.0, max(sample / total, least / size)) for lang, size in sizes.items()}
+    share = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang")) \
+        if shares else F.lit(1.0)
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30)
     rows = labelled.where(F.coalesce(chosen, F.lit(True))).mapInArrow(
         describe, "doc_id long, lang string, features binary, counts binary").toArrow().sort_by(
         [("doc_id", "ascending"), ("lang", "ascending")])

@@ -88,15 +88,17 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int =
     null text stays null.  Rows without an id stay as they are; rows that
     repeat an id lose the same lines.
     """
+    # Names that no column of the input has.
+    key, gone = (name + "_" * max(map(len, docs.columns)) for name in ("doc_id", "removed"))
     removed = repeated_lines(docs, min_lines, min_words, id_column, text_column).withColumnsRenamed(
-        {"doc_id": "_doc_id", "removed": "_removed"})
+        {"doc_id": key, "removed": gone})
     lines = F.split(F.col(text_column), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     cut = F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
     # What is removed grows with the corpus, so it is never broadcast, at no size.
     return (docs.drop("n_removed")
-            .join(removed.hint("merge"), docs[id_column].cast("long") == removed["_doc_id"], "left")
-            .withColumns({text_column: F.when(F.col("_removed").isNull(), F.col(text_column))
+            .join(removed.hint("merge"), docs[id_column].cast("long") == removed[key], "left")
+            .withColumns({text_column: F.when(F.col(gone).isNull(), F.col(text_column))
                           .otherwise(cut),
-                          "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long")})
-            .drop("_doc_id", "_removed"))
+                          "n_removed": F.coalesce(F.size(gone), F.lit(0)).cast("long")})
+            .drop(key, gone))

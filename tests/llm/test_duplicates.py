@@ -80,6 +80,14 @@ def test_single_long_lines(spark):
                      5: ("g", 2), 6: ("h", 1), 7: (unspaced[1:], 0)}
 
 
+def test_lines_of_a_table_with_any_column_names(spark):
+    rows = spark.createDataFrame([(1, "a\nb", 1, 2, 3), (2, "a\nb\nc", 4, 5, 6)],
+                                 "doc_id long, text string, _removed int, _doc_id int, removed int")
+    found = remove_repeated_lines(rows)
+    assert found.columns == [*rows.columns, "n_removed"]
+    assert sorted(map(tuple, found.collect())) == [(1, "a\nb", 1, 2, 3, 0), (2, "c", 4, 5, 6, 2)]
+
+
 def test_lines_without_id_stay(spark):
     found = remove_repeated_lines(frame(spark, [(1, "a\nb"), (None, "a\nb"), (1, "a\nb")]))
     assert {x.text for x in found.collect()} == {"a\nb"}

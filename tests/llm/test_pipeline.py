@@ -3,6 +3,8 @@
 import random
 
 import corpus_pipeline
+from comptoir.session import scratch_root
+from comptoir.sources.files import list_status
 
 
 def test_pipeline_keeps_clean_documents_only(spark, workdir):
@@ -14,11 +16,15 @@ def test_pipeline_keeps_clean_documents_only(spark, workdir):
     clean = {row[0] for row in rows}
     rows += [(200, rows[5][1] + " more", "one"),                      # near copy
              (201, f"{text('abcde')} {item} {text('abcde')}", "one"),  # contains a benchmark item
-             (202, "123 456 !", None), (203, None, None), (None, text("abcde"), "one")]
+             (202, "123 456 !", None), (203, None, None), (None, text("abcde"), "one"), rows[7], rows[7]]
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(
         f"{workdir}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
         f"{workdir}/benchmark.parquet")
+    stored = lambda: {name.rsplit("-", 1)[0] for name, _, _ in list_status(spark, scratch_root(spark))
+                      if name not in before}
+    before = {name for name, _, _ in list_status(spark, scratch_root(spark))}
     result = corpus_pipeline.run(spark, workdir).collect()
-    assert {row.doc_id for row in result} == clean
+    assert sorted(row.doc_id for row in result) == sorted(clean)
+    assert stored() == {name.replace(" ", "-") for name, _ in corpus_pipeline.STAGES}
     assert all(row.ids for row in result)

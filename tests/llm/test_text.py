@@ -121,6 +121,20 @@ def test_language(spark, sf001):
     assert {x.lang_pred for x in language.predict(docs.limit(3), nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    """One document in 200 is of the third language, and the sample holds one in 40."""
+    rng = random.Random(3)
+    text = lambda letters: "".join(rng.choices(letters + "  ", k=120))
+    kinds = {"one": "abcde", "two": "fghij", "rare": "klmno"}
+    lang = lambda k: "rare" if k % 200 == 3 else ("one", "two")[k % 2]
+    rows = [(k, text(kinds[lang(k)]), lang(k)) for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs, sample=100, least=15)
+    assert model.languages == ["one", "rare", "two"]
+    found = {x.doc_id: x.lang_pred for x in language.predict(docs, model).collect()}
+    assert all(found[k] == lang(k) for k in range(4000))
+
+
 def test_relevance_prefers_the_target(spark):
     rng = random.Random(6)
     text = lambda letters: "".join(rng.choices(letters, k=300))
