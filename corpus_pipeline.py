@@ -2,8 +2,10 @@
 
 Every stage takes (spark, docs, tables folder) and returns a DataFrame.
 ``run`` writes each result to the shared folder of the session and reads it
-back, so that no stage depends on executors that have gone meanwhile.  Rows
-without a ``doc_id`` cannot be matched to any decision and are left out.
+back, so that no stage depends on executors that have gone meanwhile, and
+deletes what a stage has stored on its way.  Rows without a ``doc_id`` cannot
+be matched to any decision and are left out.  A row that occurs twice is one
+document and leaves once.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from comptoir.llm import bpe, contamination, language, lines, similar
 from comptoir.llm.queries import held_out, ranks_path
-from comptoir.operators.materialize import store
+from comptoir.operators.materialize import intermediates_removed
+from comptoir.session import fresh_path
 from comptoir.tables import read_table
 
 
@@ -38,7 +41,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     first = similar.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,5 +68,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = fresh_path(spark, name.replace(" ", "-"))
+        with intermediates_removed(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
