@@ -40,7 +40,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    first = similar.similar_documents(docs).where("doc_id = component_id").select("doc_id")
+    # A sketch of half the usual size: the driver still holds what earlier stages needed.
+    first = similar.similar_documents(docs, sketch_bits=27).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
