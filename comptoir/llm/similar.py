@@ -34,8 +34,8 @@ from comptoir.llm.sketch import merged_sketch
 from comptoir.llm.words import Words, blocks, mix, windows
 from comptoir.operators.materialize import store
 
-#: Documents that one group holds at most; larger groups are split.
-GROUP_LIMIT = 250
+#: Documents and shingles that a group holds at most, on average; larger groups are split.
+GROUP_LIMIT, GROUP_SHINGLES = 250, 1 << 19
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -197,7 +197,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
     open_ = described.where("tokens IS NOT NULL").join(
         nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
     parts = store(open_.groupBy("likeness").agg(
-        F.ceil(F.count("*") / GROUP_LIMIT).alias("parts")), "parts")
+        F.ceil(F.greatest(F.count("*") / GROUP_LIMIT, F.sum("size") / GROUP_SHINGLES)).alias("parts")),
+        "parts")
     open_ = open_.join(parts, "likeness").withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
 
