@@ -3,7 +3,8 @@
 Two n-gram models over the same vocabulary, the 256 byte values, are matched:
 same order, same smoothing, and the background's counts scaled to the target's
 total.  The per-byte difference of their losses is averaged over a document.
-All documents are counted and every whole text is scored.
+All documents are counted and every whole text is scored.  The target model that
+scores a document of the target has not counted that document.
 
 N-grams are counted exactly, in a table that grows with the corpus.  Documents
 are held in blocks of bounded size; each block looks up the n-grams it contains.
@@ -56,6 +57,24 @@ def _inside(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
+def _own_counts(data: np.ndarray, offsets: np.ndarray, order: int
+                ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """How often a text itself has the n-gram that ends at a byte, and the bytes before it.
+
+    For each length: the bytes at which an n-gram of it ends, and both counts.
+    """
+    sizes, place = np.diff(offsets), _inside(offsets)
+    # The bytes up to here, as a number that differs from text to text; and their count.
+    code, times = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
+    for size in range(1, order + 1):
+        at = np.flatnonzero(place >= size - 1)
+        before = at - (size > 1)
+        longer = pa.array(code[before] << 8 | data[at]).dictionary_encode().indices.to_numpy()
+        own = np.bincount(longer)[longer]
+        yield at, own, times[before]
+        code[at], times[at] = longer, own
+
+
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 5,
                              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score documents by target loss minus background loss, in bits per byte.
@@ -63,6 +82,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 5,
     ``target`` lists the ids of the target corpus; the background is the whole
     of ``docs``.  Returns ``doc_id``, ``n_bytes``, ``target_loss``,
     ``background_loss`` and ``difference``: the lower, the closer to the target.
+    A document of the target is compared with the target's other documents, as
+    one outside it would be; copies of it among them count.
 
     A null or empty text has no losses (null).  Repeated and unknown target ids
     change nothing; with no target text at all, both models are the background's and every
@@ -111,27 +132,53 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 5,
         F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))).first()
     total = float(n_target or n_all)
 
-    def losses(grams: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        chance = np.full(len(grams), 1 / 256)
+    def looked_up(grams: np.ndarray, known: np.ndarray, counts: np.ndarray
+                  ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the n-grams that have it, and counts of their endings and contexts."""
         for size in range(1, order + 1):
             own = np.flatnonzero(grams >> _LENGTH_BIT >= size)
-            seen = counts[np.searchsorted(known, _ending(grams[own], size))]
-            context = total if size == 1 else counts[
-                np.searchsorted(known, _ending(grams[own] >> 8, size - 1))]
-            chance[own] = (seen + _WEIGHT * chance[own]) / (context + _WEIGHT)
+            seen, context = np.zeros(len(grams)), np.full(len(grams), total)
+            seen[own] = counts[np.searchsorted(known, _ending(grams[own], size))]
+            if size > 1:
+                context[own] = counts[np.searchsorted(known, _ending(grams[own] >> 8, size - 1))]
+            yield own, seen, context
+
+    def losses(grams: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        chance = np.full(len(grams), 1 / 256)
+        for own, seen, context in looked_up(grams, known, counts):
+            chance[own] = (seen[own] + _WEIGHT * chance[own]) / (context[own] + _WEIGHT)
+        return -np.log2(chance)
+
+    def losses_without_itself(data: np.ndarray, offsets: np.ndarray, known: np.ndarray,
+                              counts: np.ndarray) -> np.ndarray:
+        """Loss of each byte by a model that has not counted the byte's own text."""
+        grams, which = _distinct_grams(data, _inside(offsets), order)
+        chance = np.full(len(data), 1 / 256)
+        for (_, seen, context), (at, own, own_context) in zip(
+                looked_up(grams, known, counts), _own_counts(data, offsets, order)):
+            chance[at] = ((seen[which[at]] - own + _WEIGHT * chance[at])
+                          / (context[which[at]] - own_context + _WEIGHT))
         return -np.log2(chance)
 
+    def mean_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        run = np.r_[0.0, np.cumsum(values)]
+        return (run[offsets[1:]] - run[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
+
     def score(part: pa.Table, known: pa.Table) -> pa.Table:
         data, offsets = text_bytes(part["text"])
         sizes = np.diff(offsets)
         grams, which = _distinct_grams(data, _inside(offsets), order)
         known = known.sort_by("gram")
+        values = known["gram"].to_numpy()
         everywhere = known["n"].to_numpy() * (total / max(n_all, 1))
         target = known["n_target"].to_numpy() if n_target else everywhere
-        means = []
-        for counts in (target, everywhere):
-            run = np.r_[0.0, np.cumsum(losses(grams, known["gram"].to_numpy(), counts)[which])]
-            means.append((run[offsets[1:]] - run[offsets[:-1]]) / np.maximum(sizes, 1))
+        means = [mean_by_text(losses(grams, values, counts)[which], offsets)
+                 for counts in (target, everywhere)]
+        if n_target:
+            inside = part.filter(part["target"]).select(["text"])
+            pieces = (text_bytes(x["text"]) for x in blocks(inside.to_batches()))
+            means[0][part["target"].to_numpy()] = np.concatenate([np.zeros(0), *(
+                mean_by_text(losses_without_itself(*x, values, target), x[1]) for x in pieces)])
         return pa.Table.from_arrays(
             [part["doc_id"], pa.array(sizes, pa.int64()),
              *(pa.array(x, pa.float64(), mask=sizes == 0) for x in (*means, means[0] - means[1]))],

@@ -149,15 +149,19 @@ def test_relevance_prefers_the_target(spark):
 
 
 def relevance_by_hand(texts, target, order):
-    """Losses from counts in plain dictionaries."""
+    """Losses from counts in plain dictionaries; a text of the target is not in its own model."""
+    grams = {doc: Counter(text[k:k + size] for size in range(1, order + 1)
+                          for k in range(len(text) - size + 1)) for doc, text in texts.items()}
     losses = []
     for chosen in (target, list(texts)):
-        counts = Counter(texts[doc][k:k + size] for doc in chosen for size in range(1, order + 1)
-                         for k in range(len(texts[doc]) - size + 1))
-        total = sum(len(texts[doc]) for doc in chosen)
-        scale = sum(len(texts[doc]) for doc in target) / total
+        everything = sum((grams[doc] for doc in chosen), Counter())
+        size_of_all = sum(len(texts[doc]) for doc in chosen)
+        scale = sum(len(texts[doc]) for doc in target) / size_of_all
         losses.append({})
         for doc, text in texts.items():
+            itself = chosen is target and doc in target
+            counts = everything - grams[doc] if itself else everything
+            total = size_of_all - len(text) * itself
             bits = 0
             for end in range(1, len(text) + 1):
                 chance = 1 / 256
@@ -182,6 +186,23 @@ def test_relevance_counts_every_ngram_exactly(spark, monkeypatch):
         assert row.background_loss == pytest.approx(background[row.doc_id], abs=1e-9)
 
 
+def test_relevance_of_target_documents_is_unbiased(spark):
+    """Like texts score alike inside and outside the target; a copy inside it still counts."""
+    rng = random.Random(12)
+    text = lambda: "".join(rng.choices("abcdefgh ", k=400))
+    rows = [(k, text()) for k in range(60)] + [(70, "only one"), (71, None)]
+    rows += [(72, rows[0][1])]
+    score = lambda target: {x.doc_id: x for x in relevance.cross_entropy_difference(
+        frame(spark, rows), frame(spark, [(k, "") for k in target])).collect()}
+    found = score([*range(30), 71])
+    mean = lambda ids: sum(found[k].target_loss for k in ids) / len(ids)
+    assert abs(mean(range(1, 30)) - mean(range(30, 60))) < 0.05
+    assert found[72].target_loss < mean(range(1, 30)) - 0.5
+    assert score([0, 72])[0].target_loss < mean(range(1, 30)) - 0.5
+    alone = score([70])
+    assert alone[70].target_loss == pytest.approx(8) and alone[71].target_loss is None
+
+
 def statistics_by_hand(text):
     text = text or ""
     words, lines = WORDS.findall(text), text.split("\n")
