@@ -26,6 +26,8 @@ from comptoir.operators.materialize import store
 
 #: Bytes of text whose n-grams are counted and looked up together.
 _BLOCK_BYTES = 8 << 20
+#: Bytes of target texts that are sorted together: few enough to stay in a processor's cache.
+_SORTED_BYTES = 1 << 17
 _WEIGHT = 5.0
 #: An n-gram is a number: its length from this bit on, its bytes below.
 _LENGTH_BIT = 56
@@ -57,22 +59,32 @@ def _inside(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
-def _own_counts(data: np.ndarray, offsets: np.ndarray, order: int
+def _own_counts(grams: np.ndarray, which: np.ndarray, offsets: np.ndarray, order: int
                 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """How often a text itself has the n-gram that ends at a byte, and the bytes before it.
 
     For each length: the bytes at which an n-gram of it ends, and both counts.
+    One sort by text, last byte, last but one and so on puts equal endings of
+    every length side by side.
     """
+    if not len(which):
+        return
     sizes, place = np.diff(offsets), _inside(offsets)
-    # The bytes up to here, as a number that differs from text to text; and their count.
-    code, times = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
+    rank = np.empty(len(grams), dtype=np.int64)
+    rank[np.argsort(grams.view(np.uint64).byteswap())] = np.arange(len(grams))
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    line = np.argsort(text * len(grams) + rank[which])
+    in_line, same_text = grams[which[line]], np.diff(text[line]) == 0
+    context = np.repeat(sizes, sizes)
     for size in range(1, order + 1):
+        same = same_text & ((in_line[1:] ^ in_line[:-1]) & ((1 << 8 * size) - 1) == 0)
+        starts = np.r_[0, np.flatnonzero(~same) + 1]
+        times = np.add.reduceat((in_line >> _LENGTH_BIT >= size).astype(np.int64), starts)
+        own = np.empty(len(which), dtype=np.int64)
+        own[line] = np.repeat(times, np.diff(starts, append=len(line)))
         at = np.flatnonzero(place >= size - 1)
-        before = at - (size > 1)
-        longer = pa.array(code[before] << 8 | data[at]).dictionary_encode().indices.to_numpy()
-        own = np.bincount(longer)[longer]
-        yield at, own, times[before]
-        code[at], times[at] = longer, own
+        yield at, own[at], context[at - (size > 1)]
+        context = own
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 5,
@@ -155,7 +167,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 5,
         grams, which = _distinct_grams(data, _inside(offsets), order)
         chance = np.full(len(data), 1 / 256)
         for (_, seen, context), (at, own, own_context) in zip(
-                looked_up(grams, known, counts), _own_counts(data, offsets, order)):
+                looked_up(grams, known, counts), _own_counts(grams, which, offsets, order)):
             chance[at] = ((seen[which[at]] - own + _WEIGHT * chance[at])
                           / (context[which[at]] - own_context + _WEIGHT))
         return -np.log2(chance)
@@ -176,7 +188,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 5,
                  for counts in (target, everywhere)]
         if n_target:
             inside = part.filter(part["target"]).select(["text"])
-            pieces = (text_bytes(x["text"]) for x in blocks(inside.to_batches()))
+            pieces = (text_bytes(x["text"]) for x in blocks(inside.to_batches(), limit=_SORTED_BYTES))
             means[0][part["target"].to_numpy()] = np.concatenate([np.zeros(0), *(
                 mean_by_text(losses_without_itself(*x, values, target), x[1]) for x in pieces)])
         return pa.Table.from_arrays(
