@@ -5,9 +5,10 @@ reaches the threshold are linked, and a document's component is the smallest
 id reachable over links.
 
 1. Equal sets are one node, however many copies there are.
-2. A count-min sketch of all shingles gives them one common order, rare ones
-   first.  Two similar sets share one of their first shingles, so a document
-   whose first shingles occur nowhere else has no partner.  Few sets remain.
+2. A document with too many shingles that occur nowhere else has no partner.
+   Only the other nodes go on, often a small part of all texts.  A count-min
+   sketch of their shingles gives these one common order, rare ones first.  Two
+   similar sets share one of their first shingles.
 3. Similar documents are put into groups of bounded size by their smallest
    hash.  The token-group matrix holds, for each shingle, the groups it leads
    to; only groups that share a shingle meet.
@@ -21,7 +22,6 @@ id reachable over links.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.graph import components
+from comptoir.llm.shared import set_digest, shared_sets
 from comptoir.llm.sketch import merged_sketch
 from comptoir.llm.words import Words, blocks, mix, windows
 from comptoir.operators.materialize import store
@@ -155,12 +156,21 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
     has an empty set and no links.  Rows without an id are left out; rows that
     repeat an id are nodes of that one id.  Other columns are ignored.
 
-    The broadcast sketch has little more than 2**sketch_bits bits.  With many more shingles
-    than that, fewer documents are ruled out early; the result stays the same.
+    The broadcast sketch has little more than 2**sketch_bits bits.  It holds the shingles of
+    documents that may have a partner; with many more than that, their order is less good, but
+    the result stays the same.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).alias("text")).where("doc_id IS NOT NULL")
 
+    described = store(shared_sets(docs, lambda texts: _shingle_sets(texts, shingle), percent), "sets")
+    nodes = store(described.where("digest IS NOT NULL").groupBy("digest")
+                  .agg(F.min("doc_id").alias("node")), "nodes")
+    chosen = store(described.where("shared").select("doc_id", "digest").join(
+        nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
+        .select("doc_id").distinct(), "chosen")
+    docs = store(docs.join(chosen, "doc_id", "left_semi"), "chosen-texts")
+
     def all_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for table in blocks(batches):
             yield np.concatenate(_shingle_sets(table["text"], shingle))
@@ -176,26 +186,21 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
                 size, level = len(own), levels[end:end + len(own)]
                 end += size
                 leading = size + percent * size // -100 + 1
-                row = {"doc_id": doc, "size": size}
-                if size:
-                    row["digest"] = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 if size and np.count_nonzero(level == 0) < leading:
                     first = np.lexsort((own, level))[:leading]
-                    row |= {"tokens": own.tobytes(), "likeness": mix(own).min().astype(np.int64),
-                            "leading": own[first[level[first] > 0]].astype(np.int64)}
-                rows.append(row)
+                    rows.append({
+                        "doc_id": doc, "size": size, "digest": set_digest(own),
+                        "tokens": own.tobytes(), "likeness": mix(own).min().astype(np.int64),
+                        "leading": own[first[level[first] > 0]].astype(np.int64)})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("doc_id", pa.int64()), ("size", pa.int64()), ("digest", pa.binary()),
                 ("tokens", pa.binary()), ("likeness", pa.int64()),
                 ("leading", pa.list_(pa.int64()))]))
 
-    described = store(docs.mapInArrow(describe, "doc_id long, size long, digest binary, "
-                                      "tokens binary, likeness long, leading array<long>"), "sets")
+    open_ = store(docs.mapInArrow(describe, "doc_id long, size long, digest binary, "
+                                  "tokens binary, likeness long, leading array<long>"), "open-sets")
     sketch.discard()
-    nodes = store(described.where("digest IS NOT NULL").groupBy("digest")
-                  .agg(F.min("doc_id").alias("node")), "nodes")
-    open_ = described.where("tokens IS NOT NULL").join(
-        nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
+    open_ = open_.join(nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
     parts = store(open_.groupBy("likeness").agg(
         F.ceil(F.count("*") / GROUP_LIMIT).alias("parts")), "parts")
     open_ = open_.join(parts, "likeness").withColumn(

@@ -31,7 +31,7 @@ def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return ((hashes * np.uint64(_ROW_FACTORS[row])) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
-def _pack(gaps: np.ndarray, kind: type) -> bytes:
+def pack(gaps: np.ndarray, kind: type) -> bytes:
     """Gaps between sorted numbers in 1 or 2 bytes each; the highest value means 'go on'."""
     top = np.iinfo(kind).max
     ends = np.cumsum(gaps // top + 1)
@@ -40,7 +40,7 @@ def _pack(gaps: np.ndarray, kind: type) -> bytes:
     return packed.tobytes()
 
 
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
+def unpack(packed: bytes, kind: type) -> np.ndarray:
     values = np.frombuffer(packed, dtype=kind)
     return np.cumsum(values, dtype=np.int64)[values != np.iinfo(kind).max]
 
@@ -58,7 +58,7 @@ def _partial(hashes: np.ndarray, bits: int, depth: int) -> pa.RecordBatch:
             own = cells[cuts[block]:cuts[block + 1]].astype(np.int64) - (int(block) << block_bits)
             rows["block"].append((row << (bits - block_bits)) + int(block))
             rows["wide"].append(wide)
-            rows["cells"].append(_pack(np.diff(own, prepend=0), np.uint16 if wide else np.uint8))
+            rows["cells"].append(pack(np.diff(own, prepend=0), np.uint16 if wide else np.uint8))
     return pa.RecordBatch.from_pydict(rows, schema=pa.schema(
         [("block", pa.int32()), ("wide", pa.bool_()), ("cells", pa.binary())]))
 
@@ -110,7 +110,7 @@ def merged_sketch(df: DataFrame, hashes: Callable[[Iterable[pa.RecordBatch]], It
     def merge(table: pa.Table) -> pa.Table:
         counts = np.zeros(1 << block_bits, dtype=np.int64)
         for wide, cells in zip(table["wide"].to_pylist(), table["cells"]):
-            own = _unpack(cells.as_py(), np.uint16 if wide else np.uint8)
+            own = unpack(cells.as_py(), np.uint16 if wide else np.uint8)
             counts += np.bincount(own, minlength=len(counts))
         reached = [np.packbits((counts >= least).reshape(-1, 1 << _shared(k, block_bits)).any(axis=1))
                    .tobytes() for k, least in enumerate(thresholds)]

@@ -3,11 +3,13 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from comptoir.llm.graph import components
 from comptoir.llm.lines import remove_repeated_lines
 from comptoir.llm.passages import remove_repeated_passages
 from comptoir.llm.similar import similar_documents
+from comptoir.operators.materialize import store
 from tests.llm.rows import WORDS, documents, frame
 
 
@@ -135,3 +137,21 @@ def test_components(spark):
     assert found == ({k: 0 for k in range(41)} | {90: 90, 95: 90, 100: 90}
                      | {200 + k: 200 for k in range(50)})
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_only_texts_with_a_possible_partner_are_compared(spark, monkeypatch):
+    """However small the sketch, texts that share nothing are left out before any grouping."""
+    from comptoir.llm import similar
+    stored = {}
+
+    def keep(df, label):
+        stored[label] = store(df, label)
+        return stored[label]
+
+    monkeypatch.setattr(similar, "store", keep)
+    alone = [(k, " ".join(f"w{k}x{m}" for m in range(200))) for k in range(30)]
+    near = [(100 + k, " ".join([f"n{k}"] + [f"same{m}" for m in range(200)])) for k in range(2)]
+    found = similar_documents(frame(spark, alone + near), sketch_bits=4).collect()
+    assert {x.doc_id: x.component_id for x in found} == {k: k for k in range(30)} | {100: 100, 101: 100}
+    members = stored["groups"].select(F.explode("members")).collect()
+    assert {x[0] for x in members} == {100, 101}
