@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from comptoir.operators import grades, invoices, products, sales, text
 from comptoir.operators.materialize import intermediates_removed, store
-from comptoir.sinks.files import (write_csv, write_csv_single_file, write_text,
-                                  write_text_single_file)
+from comptoir.sinks.files import write_csv, write_text, write_text_single_file
 from comptoir.sources import files
 from comptoir.sources.delimited import (read_delimited, read_invoice_folder, read_orders_tsv,
                                         read_tsv_text)
@@ -55,7 +54,8 @@ def _write_state_sales(spark: SparkSession, orders: DataFrame, lines: DataFrame,
         rows = sales.state_sales_rows(sales.sales_star(lines, orders, prods))
         schema = rows.schema
         if single_file:
-            write_csv_single_file(rows, output, header=True)
+            # The rows are stored: one task reads them packed by column, a fraction of a shuffle.
+            write_csv(rows.coalesce(1), output, header=True)
         else:
             write_csv(rows, output, header=False)
     return read_delimited(spark, output, schema=schema, header=single_file, multiLine=True)
