@@ -1,11 +1,9 @@
 """Training examples from conversations: one per assistant reply.
 
-Every reply becomes an example of its own.  Its context is everything said
-before it, and only the reply's text is trainable.  All contexts of a
-conversation are prefixes of one transcript, so the examples share it: each
-row holds the part of the transcript that is new since the previous example,
-and offsets into the whole.  The table grows with the turns, not with their
-square.  ``full_examples`` writes the contexts out where a trainer needs them.
+Every reply becomes an example of its own.  Its text is everything said before
+it and the reply itself, and only the reply is trainable.  The examples of a
+conversation repeat its earlier turns, so the table grows with the square of a
+conversation's turns, and in proportion to the number of conversations.
 
 Template: ``[INST]role\\ntext[/INST]`` for a prompt turn and ``text</s>`` for a
 reply.  Where a text contains a control string, or looks like an escaped one, a
@@ -19,11 +17,12 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSISTANT = "assistant"
-_CONTEXT_CHARS = 4 << 20
+#: Characters of examples that a task gathers before it passes them on.
+_BATCH_CHARS = 4 << 20
 _CONTROL = r"(/?s>|/?INST\]|/?<?/?SYS>>)"
 #: A turn of a transcript: a prompt with its role, or a reply.
 _TURN = regex.compile(r"\[INST\](.*?)\n(.*?)\[/INST\]|(.*?)</s>", regex.DOTALL)
@@ -41,19 +40,17 @@ def unescape(text: str) -> str:
 
 def reply_examples(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                    role: str = "role", text: str = "text") -> DataFrame:
-    """One row per assistant turn, in shared-context form.
-
-    ``conv_id``, ``example`` (its position in the conversation), ``new_text`` (the
-    transcript from the end of the previous example to the end of this one),
-    and, counted in characters of the transcript, ``start`` (where ``new_text``
-    begins), ``loss_start`` and ``loss_end`` (the trainable reply).
-
-    ``trainable`` is true in these rows.  Turns after the last reply, or of a
-    conversation without any, form a last row without a reply, so no turn is
-    lost; so does context longer than a few million characters.  Turns are ordered
-    by turn, then role and text, so ties and repeated rows have a fixed order.
-    A null role or text is empty; a null turn comes first.  Rows with a null
-    conversation id form one conversation.  Other columns are ignored.
+    """One row per assistant turn, with its whole context.
+
+    ``conv_id``, ``example`` (its position in the conversation), ``text`` (the
+    transcript from the first turn to the end of this reply), and, counted in
+    characters of ``text``, ``loss_start`` and ``loss_end`` (the trainable reply).
+
+    ``trainable`` is true in these rows.  If a conversation does not end with a
+    reply, its whole transcript forms a last row without one, so no turn is lost.
+    Turns are ordered by turn, then role and text, so ties and repeated rows have
+    a fixed order.  A null role or text is empty; a null turn comes first.  Rows
+    with a null conversation id form one conversation.  Other columns are ignored.
     """
     spoken = turns.select(
         F.col(conversation).cast("long").alias("conv_id"), F.col(turn).alias("turn"),
@@ -68,95 +65,89 @@ def reply_examples(turns: DataFrame, conversation: str = "conv_id", turn: str =
             F.concat(F.lit("[INST]"), name, F.lit("\n"), body, F.lit("[/INST]"))).alias("part"))
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, example, start, parts, size = object(), 0, 0, [], 0
+        now, example, parts, replied, rows, held = object(), 0, [], True, [], 0
 
         def row(loss: int | None = None) -> tuple:
-            end = start + size
+            parts[:] = ["".join(parts)]
+            end = len(parts[0])
             first = end if loss is None else end - loss - len("</s>")
-            return now, example, "".join(parts), start, first, first + (loss or 0), loss is not None
+            return now, example, parts[0], first, first + (loss or 0), loss is not None
 
         for batch in batches:
-            rows = []
             for conv, is_reply, body_size, part in zip(*(
                     batch[name].to_pylist() for name in ("conv_id", "reply", "body", "part"))):
                 if conv != now:
-                    if parts:
+                    if not replied:
                         rows.append(row())
-                    now, example, start, parts, size = conv, 0, 0, [], 0
+                        held += len(parts[0])
+                    now, example, parts = conv, 0, []
                 parts.append(part)
-                size += len(part)
-                if is_reply or size > _CONTEXT_CHARS:
-                    rows.append(row(body_size if is_reply else None))
-                    example, start, parts, size = example + 1, start + size, [], 0
-            if rows:
-                yield _rows(rows)
-        if parts:
-            yield _rows([row()])
+                replied = is_reply
+                if is_reply:
+                    rows.append(row(body_size))
+                    example, held = example + 1, held + len(parts[0])
+                if held > _BATCH_CHARS:
+                    yield _rows(rows)
+                    rows, held = [], 0
+        if not replied:
+            rows.append(row())
+        if rows:
+            yield _rows(rows)
 
     return (written.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
             .select("conv_id", "reply", "body", "part").mapInArrow(join, _EXAMPLE_SQL))
 
 
-_EXAMPLE_SQL = ("conv_id long, example long, new_text string, start long, loss_start long, "
-                "loss_end long, trainable boolean")
+_EXAMPLE_SQL = ("conv_id long, example long, text string, loss_start long, loss_end long, "
+                "trainable boolean")
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+    kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
     return pa.RecordBatch.from_arrays(
         [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
-        names=["conv_id", "example", "new_text", "start", "loss_start", "loss_end", "trainable"])
+        names=["conv_id", "example", "text", "loss_start", "loss_end", "trainable"])
 
 
 def full_examples(examples: DataFrame) -> DataFrame:
-    """Examples with their whole context: ``conv_id``, ``example``, ``text``, ``loss_start``,
-    ``loss_end``.
-
-    The text of a conversation is written once per reply, so this grows with
-    the square of its turns; use it on what is about to be trained on.
-    """
-    before = Window.partitionBy("conv_id").orderBy("example").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return examples.select(
-        "conv_id", "example", F.concat_ws("", F.collect_list("new_text").over(before)).alias("text"),
-        "loss_start", "loss_end", "trainable").where("trainable").drop("trainable")
+    """The examples to train on: ``conv_id``, ``example``, ``text``, ``loss_start``, ``loss_end``."""
+    return examples.where("trainable").drop("trainable")
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Read conversations back from their examples, one row each.
 
     ``n_turns`` and ``turns_sha256`` (role, line feed, text, line feed per
-    turn) cover all turns; ``loss_chars`` and ``loss_sha256`` the unescaped
-    text under the loss mask; ``formatted_chars`` is the length of the
-    transcript.
+    turn) cover all turns, as the last example has them; ``loss_chars`` and
+    ``loss_sha256`` the unescaped text under the loss masks of all examples;
+    ``formatted_chars`` is the length of the last example.
     """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, state = object(), None
+        now, last, loss, chars = object(), None, None, 0
 
         def row() -> tuple:
-            turns, count, loss, chars, size = state
-            return now, count, turns.hexdigest(), chars, loss.hexdigest(), size
+            turns, count = hashlib.sha256(), 0
+            for turn in _TURN.finditer(last):
+                who, said = (turn[1], turn[2]) if turn[3] is None else (ASSISTANT, turn[3])
+                turns.update(f"{unescape(who)}\n{unescape(said)}\n".encode())
+                count += 1
+            return now, count, turns.hexdigest(), chars, loss.hexdigest(), len(last)
 
         for batch in batches:
             rows = []
-            for conv, text, start, first, end in zip(*(batch[name].to_pylist() for name in (
-                    "conv_id", "new_text", "start", "loss_start", "loss_end"))):
+            for k in range(len(batch)):
+                conv, text, first, end = (batch[name][k].as_py() for name in (
+                    "conv_id", "text", "loss_start", "loss_end"))
                 if conv != now:
-                    if state:
+                    if last is not None:
                         rows.append(row())
-                    now, state = conv, [hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-                for turn in _TURN.finditer(text):
-                    prompt = turn[3] is None
-                    who, said = (turn[1], turn[2]) if prompt else (ASSISTANT, turn[3])
-                    state[0].update(f"{unescape(who)}\n{unescape(said)}\n".encode())
-                    state[1] += 1
-                masked = unescape(text[first - start:end - start])
-                state[2].update(masked.encode())
-                state[3] += len(masked)
-                state[4] = start + len(text)
+                    now, loss, chars = conv, hashlib.sha256(), 0
+                last, masked = text, unescape(text[first:end])
+                loss.update(masked.encode())
+                chars += len(masked)
             if rows:
                 yield _digest_rows(rows)
-        if state:
+        if last is not None:
             yield _digest_rows([row()])
 
     return (examples.repartition("conv_id").sortWithinPartitions("conv_id", "example")

@@ -42,6 +42,18 @@ def test_conversations_read_back(spark):
         assert row.text[row.loss_end:] == "</s>"
 
 
+def test_examples_hold_their_whole_context(spark):
+    """Made-up turns: every reply comes with all turns before it."""
+    turns = spark.createDataFrame(
+        [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"),
+         (1, 4, "user", "e")], "conv_id long, turn int, role string, text string")
+    first = "[INST]user\na[/INST]b</s>"
+    second = first + "[INST]user\nc[/INST]d</s>"
+    found = chat.reply_examples(turns).orderBy("example").collect()
+    assert [(x.text, x.text[x.loss_start:x.loss_end], x.trainable) for x in found] == [
+        (first, "b", True), (second, "d", True), (second + "[INST]user\ne[/INST]", "", False)]
+
+
 def test_shards(spark):
     rows = documents(200) + [(1000 + k, "the same") for k in range(90)] + [(None, "no id")] * 2
     found = balanced_shards(frame(spark, rows), 8).collect()
