@@ -8,8 +8,8 @@
    to its own.  How many cells that takes is measured: for a sample of nodes
    the true neighbours are found among all vectors, and as many cells are
    opened as the wanted recall needs.
-4. Every pair of cells to compare is one row, so no task holds more than two
-   blocks of vectors.
+4. Every pair of blocks to compare is one row, so no task holds more than two
+   blocks of vectors.  Cells that are to be looked up in each other are one pair.
 """
 
 from __future__ import annotations
@@ -43,6 +43,20 @@ def _sample(nodes: DataFrame, size: int, salt: str) -> dict[int, tuple[np.ndarra
             for length, own in rows.groupby("length")}
 
 
+def _meetings(lookups: DataFrame) -> DataFrame:
+    """Each pair of cells once, if ``cell`` is looked up in ``other`` (``forth``) or the reverse (``back``).
+
+    The lower number comes first in half of the pairs, so both columns hold all cells alike.
+    """
+    low, high = F.least("from", "to"), F.greatest("from", "to")
+    even = (F.col("from") + F.col("to")) % 2 == 0
+    return (lookups.select("length", F.col("cell").alias("from"), F.col("other").alias("to"))
+            .withColumns({"cell": F.when(even, low).otherwise(high), "other": F.when(even, high).otherwise(low)})
+            .groupBy("length", "cell", "other").agg(
+                F.max(F.col("from") == F.col("cell")).alias("forth"),
+                F.max(F.col("from") != F.col("cell")).alias("back")))
+
+
 def nearest(vectors: DataFrame, k: int = 10, recall: float = 0.98, id_column: str = "vec_id",
             vector_column: str = "embedding") -> DataFrame:
     """The ``k`` vectors of highest cosine similarity to each: id, ``rank``, neighbour, similarity.
@@ -145,26 +159,26 @@ def nearest(vectors: DataFrame, k: int = 10, recall: float = 0.98, id_column: st
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (batch.slice(x, 1).to_pylist()[0] for x in range(len(batch))):
-                own, ids = (np.frombuffer(row[x], dtype=np.int64) for x in ("nodes", "other_nodes"))
-                a, b = (np.frombuffer(row[x]).reshape(len(y), -1)
-                        for x, y in (("units", own), ("other_units", ids)))
-                for begin in range(0, len(own), 1024):
-                    part = slice(begin, begin + 1024)
-                    at, alike = best(a[part], b, ids, own[part])
-                    ends = np.arange(len(at) + 1, dtype=np.int32) * at.shape[1]
-                    found = pa.StructArray.from_arrays(
-                        [pa.array(-alike.ravel()), pa.array(ids[at].ravel())], names=["order", "node"])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(own[part]), pa.ListArray.from_arrays(pa.array(ends), found)],
-                        names=["node", "found"])
-
-    pairs = (sizes.select("length", "cell").mapInArrow(probe, "length int, cell int, other int")
+                sides = [(ids := np.frombuffer(row[f"{x}nodes"], dtype=np.int64),
+                          np.frombuffer(row[f"{x}units"]).reshape(len(ids), -1)) for x in ("", "other_")]
+                for (own, a), (ids, b) in [sides] * row["forth"] + [sides[::-1]] * row["back"]:
+                    for begin in range(0, len(own), 1024):
+                        part = slice(begin, begin + 1024)
+                        at, alike = best(a[part], b, ids, own[part])
+                        ends = np.arange(len(at) + 1, dtype=np.int32) * at.shape[1]
+                        found = pa.StructArray.from_arrays(
+                            [pa.array(-alike.ravel()), pa.array(ids[at].ravel())], names=["order", "node"])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(own[part]), pa.ListArray.from_arrays(pa.array(ends), found)],
+                            names=["node", "found"])
+
+    pairs = (_meetings(sizes.select("length", "cell").mapInArrow(probe, "length int, cell int, other int"))
              .join(blocks, ["length", "cell"])
              .join(blocks.select("length", F.col("cell").alias("other"),
                                  F.col("nodes").alias("other_nodes"),
                                  F.col("units").alias("other_units")), ["length", "other"]))
     merged = F.sort_array(F.flatten(F.collect_list("found")))
-    candidates = (pairs.select("nodes", "units", "other_nodes", "other_units")
+    candidates = (pairs.select("forth", "back", "nodes", "units", "other_nodes", "other_units")
                   .mapInArrow(compare, "node long, found array<struct<order: double, node: long>>")
                   .groupBy("node").agg(F.slice(merged, 1, k).alias("found"))
                   .select("node", F.explode(F.concat("found", F.array(F.struct(

@@ -50,3 +50,11 @@ def test_nearest_vectors(spark, monkeypatch, cell):
     assert rest[["vec_id", "rank", "neighbour_id"]].values.tolist() == [
         [906, 1, 907], [906, 2, 908], [907, 1, 906], [907, 2, 908], [908, 1, 906], [908, 2, 907]]
     assert neighbours.nearest(table.limit(0)).count() == 0
+
+
+def test_cells_meet_once(spark):
+    """Two cells that are looked up in each other are one pair, so their vectors travel once."""
+    lookups = [(8, 1, 1), (8, 1, 2), (8, 2, 1), (8, 3, 1), (2, 1, 2)]
+    found = neighbours._meetings(spark.createDataFrame(lookups, "length int, cell int, other int"))
+    assert sorted(map(tuple, found.collect())) == [
+        (2, 2, 1, False, True), (8, 1, 1, True, False), (8, 1, 3, False, True), (8, 2, 1, True, True)]
