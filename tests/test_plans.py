@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from comptoir.operators.archive import archive_lines
 from comptoir.plans import grades, invoices, orders, products, rolls, sales, text
+from comptoir.tables import read_table
 from tests.test_reports_oracle import CASES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -62,3 +64,9 @@ def test_preview_and_top_words_use_bounded_sorts(spark, sf0001):
 def test_array_operations_are_single_stage(spark, sf0001):
     plan = plan_text(rolls.capitalized_first_names(spark, sf0001))
     assert "Exchange" not in plan
+
+
+def test_archive_lines_are_dealt_out_before_they_are_compared(spark, sf0001):
+    """Else a task keeps every distinct line of its part of a file in memory."""
+    plan = plan_text(archive_lines(read_table(spark, sf0001, "invoice_lines")))
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
