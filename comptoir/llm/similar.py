@@ -33,7 +33,7 @@ from comptoir.llm.graph import components
 from comptoir.llm.shared import set_digest, shared_sets
 from comptoir.llm.sketch import merged_sketch
 from comptoir.llm.words import Words, blocks, mix, windows
-from comptoir.operators.materialize import store
+from comptoir.operators.materialize import store, store_only
 
 #: Documents that one group holds at most; larger groups are split.
 GROUP_LIMIT = 250
@@ -166,6 +166,16 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
     described = store(shared_sets(docs, lambda texts: _shingle_sets(texts, shingle), percent), "sets")
     nodes = store(described.where("digest IS NOT NULL").groupBy("digest")
                   .agg(F.min("doc_id").alias("node")), "nodes")
+    placed = store_only(docs.sparkSession, lambda: _placed(
+        docs, described, nodes, shingle, percent, sketch_bits), "placed")
+    return described.select("doc_id", "size", "digest").join(placed, "digest", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"),
+        F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def _placed(docs: DataFrame, described: DataFrame, nodes: DataFrame, shingle: int, percent: int,
+            sketch_bits: int) -> DataFrame:
+    """``digest`` and ``component`` of each node, by steps 2 to 5 of the module's description."""
     chosen = store(described.where("shared").select("doc_id", "digest").join(
         nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
         .select("doc_id").distinct(), "chosen")
@@ -245,11 +255,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
         linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))
                             .union(links_between(rest)))
     linked = linked.withColumnRenamed("node", "linked")
-    nodes = store(nodes.join(linked, nodes["node"] == linked["linked"], "left").select(
-        "digest", F.coalesce("component", "node").alias("component")), "nodes")
-    return described.select("doc_id", "size", "digest").join(nodes, "digest", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"),
-        F.coalesce("component", "doc_id").alias("component_id"))
+    return nodes.join(linked, nodes["node"] == linked["linked"], "left").select(
+        "digest", F.coalesce("component", "node").alias("component"))
 
 
 _GROUP = pa.schema([

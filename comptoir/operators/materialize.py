@@ -8,7 +8,7 @@ rows exactly once, and gives the planner real file sizes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,11 +37,39 @@ def intermediates_removed(spark: SparkSession) -> Iterator[None]:
             files.delete(spark, path)
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and read it back."""
-    path = fresh_path(df.sparkSession, label)
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet and free the disk that its shuffles took.
+
+    Spark otherwise keeps shuffle files until the driver happens to collect its
+    garbage, so that those of many steps add up.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(name, before)
+
+
+def _intermediate_path(spark: SparkSession, label: str) -> str:
+    path = fresh_path(spark, label)
     stored = _open_job.get()
     if stored is not None:
         stored.append(path)
-    df.write.parquet(path)
+    return path
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back."""
+    path = _intermediate_path(df.sparkSession, label)
+    write_once(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def store_only(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``build`` returns, and delete the tables that it has stored on its way."""
+    path = _intermediate_path(spark, label)
+    with intermediates_removed(spark):
+        write_once(build(), path)
+    return spark.read.parquet(path)

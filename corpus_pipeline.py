@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from comptoir.llm import bpe, contamination, language, lines, similar
 from comptoir.llm.queries import held_out, ranks_path
-from comptoir.operators.materialize import intermediates_removed
+from comptoir.operators.materialize import intermediates_removed, write_once
 from comptoir.session import fresh_path
 from comptoir.tables import read_table
 
@@ -70,6 +70,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for name, stage in STAGES:
         path = fresh_path(spark, name.replace(" ", "-"))
         with intermediates_removed(spark):
-            stage(spark, docs, folder).write.parquet(path)
+            write_once(stage(spark, docs, folder), path)
         docs = spark.read.parquet(path)
     return docs

@@ -10,6 +10,8 @@ from comptoir.llm.lines import remove_repeated_lines
 from comptoir.llm.passages import remove_repeated_passages
 from comptoir.llm.similar import similar_documents
 from comptoir.operators.materialize import store
+from comptoir.session import scratch_root
+from comptoir.sources import files
 from tests.llm.rows import WORDS, documents, frame
 
 
@@ -155,3 +157,13 @@ def test_only_texts_with_a_possible_partner_are_compared(spark, monkeypatch):
     assert {x.doc_id: x.component_id for x in found} == {k: k for k in range(30)} | {100: 100, 101: 100}
     members = stored["groups"].select(F.explode("members")).collect()
     assert {x[0] for x in members} == {100, 101}
+
+
+def test_near_copies_keep_only_the_tables_that_the_result_reads(spark):
+    """Token sets and groups take as much disk as the texts, so they go before the result is used."""
+    root = scratch_root(spark)
+    before = {name for name, _, _ in files.list_status(spark, root)}
+    found = similar_documents(frame(spark, documents()), sketch_bits=20)
+    left = {name for name, _, _ in files.list_status(spark, root)} - before
+    assert {name.rsplit("-", 1)[0] for name in left} == {"sets", "nodes", "placed"}
+    assert found.count() == len(documents())
