@@ -22,7 +22,7 @@ id reachable over links.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -166,15 +166,15 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, sket
     described = store(shared_sets(docs, lambda texts: _shingle_sets(texts, shingle), percent), "sets")
     nodes = store(described.where("digest IS NOT NULL").groupBy("digest")
                   .agg(F.min("doc_id").alias("node")), "nodes")
-    placed = store_only(docs.sparkSession, lambda: _placed(
-        docs, described, nodes, shingle, percent, sketch_bits), "placed")
+    placed = store_only(docs.sparkSession, lambda keep_latest: _placed(
+        docs, described, nodes, shingle, percent, sketch_bits, keep_latest), "placed")
     return described.select("doc_id", "size", "digest").join(placed, "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def _placed(docs: DataFrame, described: DataFrame, nodes: DataFrame, shingle: int, percent: int,
-            sketch_bits: int) -> DataFrame:
+            sketch_bits: int, keep_latest: Callable[[], None]) -> DataFrame:
     """``digest`` and ``component`` of each node, by steps 2 to 5 of the module's description."""
     chosen = store(described.where("shared").select("doc_id", "digest").join(
         nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
@@ -230,6 +230,7 @@ def _placed(docs: DataFrame, described: DataFrame, nodes: DataFrame, shingle: in
             "links": [[{"a": a, "b": b} for a, b in links]]}, schema=_GROUP)
 
     groups = store(open_.groupBy("likeness", "part").applyInArrow(gather, _GROUP_SQL), "groups")
+    keep_latest()  # It tells which documents were compared.
     matrix = store(groups.select(F.explode("leading").alias("token"), "group", "least", "most"),
                    "matrix")
     content = ("ids", "sizes", "tokens")

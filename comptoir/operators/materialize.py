@@ -21,16 +21,24 @@ _open_job: ContextVar[list[str] | None] = ContextVar("open_job", default=None)
 
 
 @contextmanager
-def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+def intermediates_removed(spark: SparkSession) -> Iterator[Callable[[], None]]:
     """Delete the tables that ``store`` writes inside this block when it ends.
 
     For jobs that write their whole result elsewhere; nothing that reads the
-    stored tables may be used afterwards.
+    stored tables may be used afterwards, but for those after whose storing the
+    function that this gives was called.  They are left to the surrounding job.
     """
     paths: list[str] = []
+    outer = _open_job.get()
+
+    def keep_latest() -> None:
+        path = paths.pop()
+        if outer is not None:
+            outer.append(path)
+
     token = _open_job.set(paths)
     try:
-        yield
+        yield keep_latest
     finally:
         _open_job.reset(token)
         for path in paths:
@@ -67,9 +75,13 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def store_only(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Store what ``build`` returns, and delete the tables that it has stored on its way."""
+def store_only(spark: SparkSession, build: Callable[[Callable[[], None]], DataFrame],
+               label: str) -> DataFrame:
+    """Store what ``build`` returns, and delete the tables that it has stored on its way.
+
+    ``build`` gets a function that keeps the table stored last.
+    """
     path = _intermediate_path(spark, label)
-    with intermediates_removed(spark):
-        write_once(build(), path)
+    with intermediates_removed(spark) as keep_latest:
+        write_once(build(keep_latest), path)
     return spark.read.parquet(path)
