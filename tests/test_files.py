@@ -52,6 +52,15 @@ def test_invoice_folder_header_scan(spark, workdir):
     assert inferred.count() == 5
 
 
+def test_file_paths_are_cut_before_they_are_decoded(spark, workdir):
+    """Else every row pays for the length of its file's path, more than for its own."""
+    folder = os.path.join(workdir, "a long way down", "daily invoices+")
+    write_invoice_file(folder, "2010-12-06 50% a+b", INVOICE_ROWS)
+    df = scans.invoice_csv_header_scan(spark, folder)
+    assert {r.source_file for r in df.collect()} == {"daily invoices+/2010-12-06 50% a+b.csv"}
+    assert "substring_index(_metadata" in df._jdf.queryExecution().analyzed().toString()
+
+
 def test_day_files_union_by_position(spark, workdir):
     folder = os.path.join(workdir, "invoices")
     write_invoice_file(folder, "2010-12-06", INVOICE_ROWS, header_first="_c0")
